@@ -18,10 +18,11 @@ SQL_DIR = Path(__file__).with_name("sql")
 def _source(name: str) -> tuple[tuple[str, ...], str]:
     text = (SQL_DIR / f"{name}.sql").read_text()
     uses: tuple[str, ...] = ()
-    first = text.splitlines()[0] if text else ""
-    if first.startswith("-- uses:"):
-        uses = tuple(u.strip() for u in first[len("-- uses:"):].split(",") if u.strip())
-    return uses, text.strip().rstrip(";")
+    lines = text.splitlines()
+    if lines and lines[0].startswith("-- uses:"):
+        uses = tuple(u.strip() for u in lines[0][len("-- uses:"):].split(",") if u.strip())
+        lines = lines[1:]
+    return uses, "\n".join(lines).strip().rstrip(";")
 
 
 def _order(name: str, seen: list[str]) -> None:
@@ -38,7 +39,11 @@ def query_sql(name: str) -> str:
     _order(name, order)
     ctes = [f"{n} AS (\n{_source(n)[1]}\n)" for n in order[:-1]]
     body = _source(name)[1]
-    return (f"WITH {', '.join(ctes)}\n{body}") if ctes else body
+    if not ctes:
+        return body
+    if body[:4].upper() == "WITH":
+        return f"WITH {', '.join(ctes)},\n{body[4:].lstrip()}"
+    return f"WITH {', '.join(ctes)}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:

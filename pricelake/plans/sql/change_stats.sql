@@ -1,0 +1,4 @@
+-- uses: recent_price_changes
+SELECT count(*) FILTER (WHERE change_pct < 0) AS drops, count(*) FILTER (WHERE change_pct > 0) AS rises,
+  quantile_cont(CAST(change_pct AS DOUBLE), 0.5) AS median_change_pct
+FROM recent_price_changes WHERE search IS NOT NULL AND search IN (SELECT search FROM tracked_products WHERE search IS NOT NULL)

@@ -1,0 +1,4 @@
+-- uses: recent_price_changes
+SELECT change_date, CASE WHEN change_pct < 0 THEN 'drop' ELSE 'rise' END AS direction, count(*) AS changes
+FROM recent_price_changes WHERE search IS NOT NULL AND search IN (SELECT search FROM tracked_products WHERE search IS NOT NULL)
+GROUP BY 1, 2

@@ -1,0 +1,3 @@
+-- uses: fct_listing_daily, dim_product
+SELECT listing_day_id AS row_id, product_id AS value FROM fct_listing_daily f
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_id = f.product_id)

@@ -1,0 +1,25 @@
+-- uses: fct_product_daily, dim_product
+WITH lastday AS (SELECT max(snapshot_date) AS d FROM fct_product_daily),
+cur AS (
+  SELECT f.product_id, f.snapshot_date AS as_of_date, f.min_price AS current_price, f.sellers
+  FROM fct_product_daily f, lastday WHERE f.snapshot_date = lastday.d
+), base AS (
+  SELECT product_id, snapshot_date AS base_date, min_price AS base_price FROM (
+    SELECT f.product_id, f.snapshot_date, f.min_price,
+      row_number() OVER (PARTITION BY f.product_id ORDER BY
+        CASE WHEN f.snapshot_date <= lastday.d - 7 THEN 0 ELSE 1 END,
+        CASE WHEN f.snapshot_date <= lastday.d - 7 THEN f.snapshot_date END DESC,
+        f.snapshot_date) AS rn
+    FROM fct_product_daily f, lastday) t WHERE rn = 1
+), m AS (
+  SELECT c.product_id, b.base_date, c.as_of_date, CAST(c.as_of_date - b.base_date AS INTEGER) AS days_compared,
+    b.base_price, c.current_price, CAST(c.current_price - b.base_price AS DECIMAL(14,2)) AS change_amount,
+    CASE WHEN (b.base_price) IS NULL OR (b.base_price) = 0 OR (c.current_price) IS NULL THEN NULL ELSE CAST(CAST(sign((10000 * (CAST((c.current_price) * 100 AS HUGEINT) - CAST((b.base_price) * 100 AS HUGEINT)))) * sign(CAST((b.base_price) * 100 AS HUGEINT)) * ((2 * abs((10000 * (CAST((c.current_price) * 100 AS HUGEINT) - CAST((b.base_price) * 100 AS HUGEINT)))) + abs(CAST((b.base_price) * 100 AS HUGEINT))) // (2 * abs(CAST((b.base_price) * 100 AS HUGEINT)))) AS DECIMAL(24,0)) * 0.01 AS DECIMAL(20,2)) END AS change_pct, c.sellers,
+    CASE WHEN b.base_price IS NULL OR b.base_price = 0 OR c.current_price IS NULL THEN NULL
+      ELSE CAST(CAST((c.current_price) * 100 AS HUGEINT) - CAST((b.base_price) * 100 AS HUGEINT) AS DOUBLE) / CAST(CAST((b.base_price) * 100 AS HUGEINT) AS DOUBLE) END AS ratio
+  FROM cur c JOIN base b ON b.product_id = c.product_id
+)
+SELECT m.product_id, d.name, d.display_name, d.search, m.base_date, m.as_of_date, m.days_compared, m.base_price,
+  m.current_price, m.change_amount, m.change_pct, m.sellers,
+  CAST(rank() OVER (ORDER BY m.ratio ASC NULLS LAST) AS INTEGER) AS drop_rank
+FROM m LEFT JOIN dim_product d ON d.product_id = m.product_id

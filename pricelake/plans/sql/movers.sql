@@ -1,0 +1,4 @@
+-- uses: mart_weekly_movers
+SELECT product_id, display_name, search, base_date, as_of_date, days_compared, base_price, current_price,
+  change_amount, change_pct, sellers
+FROM mart_weekly_movers

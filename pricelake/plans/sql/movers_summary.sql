@@ -1,0 +1,5 @@
+-- uses: mart_weekly_movers
+SELECT count(*) FILTER (WHERE abs(change_pct) > 0.05) AS changed,
+  count(*) FILTER (WHERE NOT coalesce(abs(change_pct) > 0.05, false)) AS unchanged,
+  max(days_compared) AS max_days_compared, max(days_compared) >= 7 AS full_week
+FROM mart_weekly_movers

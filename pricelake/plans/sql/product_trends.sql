@@ -1,0 +1,10 @@
+-- uses: daily_grid
+WITH g AS (
+  SELECT product_id, first(display_name) AS display_name, first(search) AS search,
+    list(min_price ORDER BY snapshot_date) AS prices
+  FROM daily_grid GROUP BY product_id
+)
+SELECT product_id, display_name, search, prices, prices[-1] AS last_price,
+  CASE WHEN prices[1] IS NULL OR prices[1] = 0 OR prices[-1] IS NULL THEN NULL
+    ELSE 100.0 * (CAST(prices[-1] AS DOUBLE) / CAST(prices[1] AS DOUBLE) - 1.0) END AS trend_pct
+FROM g

@@ -1,0 +1,3 @@
+-- uses: dim_product, fct_product_daily
+SELECT product_id, display_name, coalesce(search, 'otros') AS search
+FROM dim_product WHERE product_id IN (SELECT product_id FROM fct_product_daily)

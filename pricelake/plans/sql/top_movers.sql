@@ -1,0 +1,14 @@
+-- uses: mart_weekly_movers
+SELECT * FROM (
+  SELECT 'drop' AS direction,
+    CAST(row_number() OVER (ORDER BY change_pct ASC, display_name ASC NULLS LAST, product_id) AS INTEGER) AS position,
+    product_id, display_name, change_pct, current_price, base_price
+  FROM mart_weekly_movers WHERE change_pct < 0
+) d WHERE position <= 5
+UNION ALL
+SELECT * FROM (
+  SELECT 'rise' AS direction,
+    CAST(row_number() OVER (ORDER BY change_pct DESC, display_name ASC NULLS LAST, product_id) AS INTEGER) AS position,
+    product_id, display_name, change_pct, current_price, base_price
+  FROM mart_weekly_movers WHERE change_pct > 0
+) r WHERE position <= 5

@@ -1,0 +1,5 @@
+-- uses: sellers_by_state
+WITH r AS (SELECT CAST(row_number() OVER (ORDER BY sellers DESC, state ASC) AS INTEGER) AS position, state, sellers FROM sellers_by_state)
+SELECT position, state, sellers FROM r WHERE position <= 8
+UNION ALL
+SELECT 9 AS position, 'Otras' AS state, CAST(sum(sellers) AS BIGINT) AS sellers FROM r WHERE position > 8 HAVING sum(sellers) > 0
