@@ -12,7 +12,7 @@ from pricelake.functions.attributes import attribute_array, last_attribute
 from pricelake.functions.keys import latest_per_key
 from pricelake.functions.text import strip_whitespace
 from pricelake.operators.silver import DETAIL, ITEMS, SEARCH, latest_first, parsed_payload
-from pricelake.session import checkpoint_dir
+from pricelake.session import materialize
 
 DEFAULT_QUOTA = 10
 WALK_FACTOR = 3  # a rule looks at no more than 3 x quota of its matches
@@ -195,7 +195,8 @@ def select_tracked_products(
     unclaimed one is claimed and taken if its availability probe is 200. Rule n depends on
     what rules before it claimed, so the walk is computed for all rules at once and
     repeated until the claims stop changing: after pass k the first k rules are exact, and
-    a pass that changes nothing is the greedy result. Each pass is checkpointed.
+    a pass that changes nothing is the greedy result. Each pass is written to the shared
+    checkpoint folder, which keeps every plan short.
     """
     spark = matched.sparkSession
     pinned_ids = refs.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
@@ -217,13 +218,12 @@ def select_tracked_products(
             F.coalesce(F.col("_ok"), F.lit(False)).alias("avail"),
         )
     )
-    checkpoint_dir(spark)
-    cands = cands.checkpoint()
+    cands = materialize(cands, "discovery-candidates")
     passes = max_passes or (rules.count() + 1)
     claims = spark.createDataFrame([], "product_id string, priority bigint")
     walk = None
     for _ in range(passes):
-        walk = _rule_walk(cands, claims).checkpoint()
+        walk = materialize(_rule_walk(cands, claims), "discovery-walk")
         new_claims = walk.select("product_id", "priority")
         changed = new_claims.exceptAll(claims).count() + claims.exceptAll(new_claims).count()
         claims = new_claims

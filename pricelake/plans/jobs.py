@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import analytics, discovery, gold, history, quality, reports, runlog, silver
 from pricelake.plans import refresh, warehouse
-from pricelake.session import checkpoint_dir, configure
+from pricelake.session import checkpoint_dir, configure, materialize
 from pricelake.sources import bronze as bronze_io
 from pricelake.sources.tables import read_table
 
@@ -45,56 +46,108 @@ def scratch(spark: SparkSession, name: str) -> str:
 
 # ---- shared building blocks -------------------------------------------------------------
 
-def _bronze(spark, base):
-    return _t(spark, base, "api_responses")
+class Tables:
+    """The tables one job builds on, each computed at most once per job.
 
+    The typed listing table feeds most queries several times over (facts, dimensions and
+    the "last day" scalar subqueries), so it is checkpointed once into the shared
+    checkpoint folder: every branch then reads the checkpoint instead of re-scanning bronze,
+    re-shuffling responses and re-parsing JSON, and lineage stays short if an executor is
+    lost. Jobs that read the listings once pass ``reuse=False`` and skip the write.
+    """
 
-def _listings(spark, base):
-    return silver.stg_listing_prices(_bronze(spark, base))
+    def __init__(self, spark: SparkSession, base: str, reuse: bool = True):
+        self.spark, self.base, self.reuse = spark, base, reuse
 
+    def table(self, name: str) -> DataFrame:
+        return _t(self.spark, self.base, name)
 
-def _products(spark, base):
-    return silver.stg_products(_bronze(spark, base))
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return self.table("api_responses")
 
+    @cached_property
+    def tracked(self) -> DataFrame:
+        return self.table("tracked_products")
 
-def _dim_product(spark, base):
-    return gold.dim_product(_products(spark, base), _t(spark, base, "tracked_products"))
+    @cached_property
+    def listings(self) -> DataFrame:
+        listings = silver.stg_listing_prices(self.bronze)
+        return materialize(listings, "listings") if self.reuse else listings
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return silver.stg_products(self.bronze)
 
-def _daily(spark, base):
-    return gold.fct_product_daily(_listings(spark, base))
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return gold.dim_product(self.products, self.tracked)
 
+    @cached_property
+    def dim_seller(self) -> DataFrame:
+        return gold.dim_seller(self.listings)
 
-def _scd(spark, base):
-    return history.scd_listing_prices(_listings(spark, base))
+    @cached_property
+    def facts(self) -> DataFrame:
+        return gold.fct_listing_daily(self.listings)
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        return gold.fct_product_daily(self.listings)
 
-def _changes(spark, base):
-    return gold.fct_price_changes(_scd(spark, base))
+    @cached_property
+    def scd(self) -> DataFrame:
+        return history.scd_listing_prices(self.listings)
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        return gold.fct_price_changes(self.scd)
 
-def _weekly(spark, base):
-    return gold.mart_weekly_movers(_daily(spark, base), _dim_product(spark, base), WEEK)
+    @cached_property
+    def weekly(self) -> DataFrame:
+        return gold.mart_weekly_movers(self.daily, self.dim_product, WEEK)
 
+    @cached_property
+    def runs(self) -> DataFrame:
+        return runlog.fold_run_log(self.table("run_events"))
 
-def _runs(spark, base):
-    return runlog.fold_run_log(_t(spark, base, "run_events"))
+    @cached_property
+    def recent_runs(self) -> DataFrame:
+        return analytics.recent_runs(self.runs)
 
+    @cached_property
+    def recent_changes(self) -> DataFrame:
+        return analytics.recent_price_changes(self.changes, self.dim_product, self.daily, MONTH)
 
-def _recent_runs(spark, base):
-    return analytics.recent_runs(_runs(spark, base))
+    @cached_property
+    def grid(self) -> DataFrame:
+        return analytics.daily_grid(self.daily, self.dim_product, MONTH)
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        return self.tracked.select("search")
 
-def _recent_changes(spark, base):
-    return analytics.recent_price_changes(_changes(spark, base), _dim_product(spark, base), _daily(spark, base), MONTH)
+    @cached_property
+    def rules(self) -> DataFrame:
+        return self.table("watch_rules")
 
+    @cached_property
+    def refs(self) -> DataFrame:
+        return discovery.resolve_product_refs(self.table("watch_pins"))
 
-def _grid(spark, base):
-    return analytics.daily_grid(_daily(spark, base), _dim_product(spark, base), MONTH)
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return discovery.search_candidates(self.bronze, self.rules, discovery.latest_search_run(self.bronze))
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        return discovery.match_watchlist(self.candidates, self.rules)
 
-def _groups(spark, base):
-    return _t(spark, base, "tracked_products").select("search")
+    @cached_property
+    def selection(self) -> DataFrame:
+        return discovery.select_tracked_products(
+            self.matched, self.table("availability"), self.bronze, self.rules, self.refs
+        )
 
 
 def featured_product(daily: DataFrame) -> Column:
@@ -103,98 +156,75 @@ def featured_product(daily: DataFrame) -> Column:
     return counts.select(F.min_by("product_id", F.struct(-F.col("n"), F.col("product_id")))).scalar()
 
 
-def _search_run(spark, base):
-    return discovery.latest_search_run(_bronze(spark, base))
-
-
-def _candidates(spark, base):
-    return discovery.search_candidates(_bronze(spark, base), _t(spark, base, "watch_rules"), _search_run(spark, base))
-
-
-def _matched(spark, base):
-    return discovery.match_watchlist(_candidates(spark, base), _t(spark, base, "watch_rules"))
-
-
-def _refs(spark, base):
-    return discovery.resolve_product_refs(_t(spark, base, "watch_pins"))
-
-
-def _selection(spark, base):
-    return discovery.select_tracked_products(
-        _matched(spark, base), _t(spark, base, "availability"), _bronze(spark, base),
-        _t(spark, base, "watch_rules"), _refs(spark, base),
-    )
-
-
 # ---- silver -----------------------------------------------------------------------------
 
 def latest_daily_response(spark: SparkSession, base: str) -> DataFrame:
-    return silver.latest_daily_response(_bronze(spark, base))
+    return silver.latest_daily_response(Tables(spark, base).bronze)
 
 
 def stg_listing_prices(spark: SparkSession, base: str) -> DataFrame:
-    return _listings(spark, base)
+    return silver.stg_listing_prices(Tables(spark, base).bronze)
 
 
 def catalog_attributes(spark: SparkSession, base: str) -> DataFrame:
-    return silver.catalog_attributes(silver.detail_responses(_bronze(spark, base)))
+    return silver.catalog_attributes(silver.detail_responses(Tables(spark, base).bronze))
 
 
 def stg_products(spark: SparkSession, base: str) -> DataFrame:
-    return _products(spark, base)
+    return Tables(spark, base).products
 
 
 def unparsable_responses(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine report; the rows are also written aside for inspection."""
-    report = silver.unparsable_responses(_bronze(spark, base))
+    report = silver.unparsable_responses(Tables(spark, base).bronze)
     out = scratch(spark, "quarantine")
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def scd_listing_prices(spark: SparkSession, base: str) -> DataFrame:
-    return _scd(spark, base)
+    return Tables(spark, base, reuse=False).scd
 
 
 def price_as_of(spark: SparkSession, base: str) -> DataFrame:
-    listings = _listings(spark, base)
-    probes = listings.select("product_id", "item_id", F.col("snapshot_date").alias("probe_date"))
-    return history.price_as_of(probes, history.scd_listing_prices(listings))
+    t = Tables(spark, base)
+    probes = t.listings.select("product_id", "item_id", F.col("snapshot_date").alias("probe_date"))
+    return history.price_as_of(probes, t.scd)
 
 
 # ---- gold -------------------------------------------------------------------------------
 
 def clean_product_names(spark: SparkSession, base: str) -> DataFrame:
-    return gold.clean_product_names(_products(spark, base))
+    return gold.clean_product_names(Tables(spark, base).products)
 
 
 def dim_product(spark: SparkSession, base: str) -> DataFrame:
-    return _dim_product(spark, base)
+    return Tables(spark, base).dim_product
 
 
 def dim_seller(spark: SparkSession, base: str) -> DataFrame:
-    return gold.dim_seller(_listings(spark, base))
+    return Tables(spark, base, reuse=False).dim_seller
 
 
 def fct_listing_daily(spark: SparkSession, base: str) -> DataFrame:
-    return gold.fct_listing_daily(_listings(spark, base))
+    return Tables(spark, base, reuse=False).facts
 
 
 def fct_product_daily(spark: SparkSession, base: str) -> DataFrame:
-    return _daily(spark, base)
+    return Tables(spark, base, reuse=False).daily
 
 
 def fct_price_changes(spark: SparkSession, base: str) -> DataFrame:
-    return _changes(spark, base)
+    return Tables(spark, base, reuse=False).changes
 
 
 def mart_weekly_movers(spark: SparkSession, base: str) -> DataFrame:
-    return _weekly(spark, base)
+    return Tables(spark, base).weekly
 
 
 def weekly_drops_from_bronze(spark: SparkSession, base: str) -> DataFrame:
     """Which products' cheapest price fell most this week, straight from raw responses."""
-    return _weekly(spark, base).select(
+    return Tables(spark, base).weekly.select(
         "product_id", "display_name", "search", "base_date", "as_of_date", "days_compared",
         "base_price", "current_price", "change_amount", "change_pct", "sellers", "drop_rank",
     )
@@ -203,84 +233,86 @@ def weekly_drops_from_bronze(spark: SparkSession, base: str) -> DataFrame:
 # ---- analytical queries -----------------------------------------------------------------
 
 def overview(spark: SparkSession, base: str) -> DataFrame:
-    listings = _listings(spark, base)
-    return analytics.overview(gold.fct_listing_daily(listings), gold.fct_product_daily(listings))
+    t = Tables(spark, base)
+    return analytics.overview(t.facts, t.daily)
 
 
 def movers(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.movers(_weekly(spark, base))
+    return analytics.movers(Tables(spark, base).weekly)
 
 
 def products_with_history(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.products_with_history(_dim_product(spark, base), _daily(spark, base))
+    t = Tables(spark, base)
+    return analytics.products_with_history(t.dim_product, t.daily)
 
 
 def product_history(spark: SparkSession, base: str) -> DataFrame:
-    daily = _daily(spark, base)
-    return analytics.product_history(daily, featured_product(daily))
+    t = Tables(spark, base)
+    return analytics.product_history(t.daily, featured_product(t.daily))
 
 
 def product_listings(spark: SparkSession, base: str) -> DataFrame:
-    listings = _listings(spark, base)
-    daily = gold.fct_product_daily(listings)
-    return analytics.product_listings(gold.fct_listing_daily(listings), gold.dim_seller(listings),
-                                      featured_product(daily))
+    t = Tables(spark, base)
+    return analytics.product_listings(t.facts, t.dim_seller, featured_product(t.daily))
 
 
 def recent_price_changes(spark: SparkSession, base: str) -> DataFrame:
-    return _recent_changes(spark, base)
+    return Tables(spark, base).recent_changes
 
 
 def recent_runs(spark: SparkSession, base: str) -> DataFrame:
-    return _recent_runs(spark, base)
+    return Tables(spark, base).recent_runs
 
 
 def price_index(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.price_index(_daily(spark, base))
+    return analytics.price_index(Tables(spark, base, reuse=False).daily)
 
 
 def daily_grid(spark: SparkSession, base: str) -> DataFrame:
-    return _grid(spark, base)
+    return Tables(spark, base).grid
 
 
 def market_mix(spark: SparkSession, base: str) -> DataFrame:
-    listings = _listings(spark, base)
-    return analytics.market_mix(gold.fct_listing_daily(listings), gold.dim_seller(listings))
+    t = Tables(spark, base)
+    return analytics.market_mix(t.facts, t.dim_seller)
 
 
 def changes_summary(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.changes_summary(_changes(spark, base), _daily(spark, base), WEEK)
+    t = Tables(spark, base)
+    return analytics.changes_summary(t.changes, t.daily, WEEK)
 
 
 def sellers_by_state(spark: SparkSession, base: str) -> DataFrame:
-    listings = _listings(spark, base)
-    return analytics.sellers_by_state(gold.fct_listing_daily(listings), gold.dim_seller(listings))
+    t = Tables(spark, base)
+    return analytics.sellers_by_state(t.facts, t.dim_seller)
 
 
 # ---- reports ----------------------------------------------------------------------------
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_movers(_weekly(spark, base), 5)
+    return reports.top_movers(Tables(spark, base).weekly, 5)
 
 
 def movers_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.movers_summary(_weekly(spark, base))
+    return reports.movers_summary(Tables(spark, base).weekly)
 
 
 def change_stats(spark: SparkSession, base: str) -> DataFrame:
-    return reports.change_stats(_recent_changes(spark, base), _groups(spark, base))
+    t = Tables(spark, base)
+    return reports.change_stats(t.recent_changes, t.groups)
 
 
 def changes_per_day(spark: SparkSession, base: str) -> DataFrame:
-    return reports.changes_per_day(_recent_changes(spark, base), _groups(spark, base))
+    t = Tables(spark, base)
+    return reports.changes_per_day(t.recent_changes, t.groups)
 
 
 def change_heatmap(spark: SparkSession, base: str) -> DataFrame:
-    return reports.change_heatmap(_grid(spark, base), MONTH)
+    return reports.change_heatmap(Tables(spark, base).grid, MONTH)
 
 
 def product_trends(spark: SparkSession, base: str) -> DataFrame:
-    return reports.product_trends(_grid(spark, base))
+    return reports.product_trends(Tables(spark, base).grid)
 
 
 def top_states(spark: SparkSession, base: str) -> DataFrame:
@@ -292,23 +324,21 @@ def price_series_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_headlines(spark: SparkSession, base: str) -> DataFrame:
-    return reports.product_headlines(_daily(spark, base))
+    return reports.product_headlines(Tables(spark, base, reuse=False).daily)
 
 
 def index_headline(spark: SparkSession, base: str) -> DataFrame:
-    return reports.index_headline(analytics.price_index(_daily(spark, base)))
-
-
-def _runs_now(spark, base) -> Column:
-    return _t(spark, base, "run_events").select(F.max("ts")).scalar()
+    return reports.index_headline(analytics.price_index(Tables(spark, base, reuse=False).daily))
 
 
 def run_health(spark: SparkSession, base: str) -> DataFrame:
-    return reports.run_health(_recent_runs(spark, base), _runs_now(spark, base))
+    t = Tables(spark, base)
+    now = t.table("run_events").select(F.max("ts")).scalar()
+    return reports.run_health(t.recent_runs, now)
 
 
 def runs_per_day(spark: SparkSession, base: str) -> DataFrame:
-    return reports.runs_per_day(_recent_runs(spark, base))
+    return reports.runs_per_day(Tables(spark, base).recent_runs)
 
 
 def listing_report(spark: SparkSession, base: str) -> DataFrame:
@@ -318,64 +348,59 @@ def listing_report(spark: SparkSession, base: str) -> DataFrame:
 # ---- data quality -----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_not_null(_listings(spark, base), "price")
+    return quality.check_not_null(Tables(spark, base, reuse=False).listings, "price")
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_unique(_listings(spark, base), "listing_day_id")
+    return quality.check_unique(Tables(spark, base, reuse=False).listings, "listing_day_id")
 
 
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_accepted_values(_listings(spark, base), "currency_id", list(quality.CURRENCY_VALUES))
+    return quality.check_accepted_values(Tables(spark, base, reuse=False).listings, "currency_id", list(quality.CURRENCY_VALUES))
 
 
 def check_positive(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_positive(_listings(spark, base), "price")
+    return quality.check_positive(Tables(spark, base, reuse=False).listings, "price")
 
 
 def check_relationships(spark: SparkSession, base: str) -> DataFrame:
-    facts = gold.fct_listing_daily(_listings(spark, base))
-    return quality.check_relationships(facts, "product_id", _dim_product(spark, base), "product_id")
+    t = Tables(spark, base)
+    return quality.check_relationships(t.facts, "product_id", t.dim_product, "product_id")
 
 
 def check_freshness(spark: SparkSession, base: str) -> DataFrame:
-    bronze = _bronze(spark, base)
+    bronze = Tables(spark, base).bronze
     return quality.check_freshness(bronze, bronze.select(F.max("loaded_at")).scalar())
 
 
 def check_scd_single_current(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_scd_single_current(_scd(spark, base))
+    return quality.check_scd_single_current(Tables(spark, base, reuse=False).scd)
 
 
 def check_scd_no_overlap(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_scd_no_overlap(_scd(spark, base))
+    return quality.check_scd_no_overlap(Tables(spark, base, reuse=False).scd)
 
 
 def check_scd_coverage(spark: SparkSession, base: str) -> DataFrame:
-    listings = _listings(spark, base)
-    return quality.check_scd_coverage(listings, history.scd_listing_prices(listings))
+    t = Tables(spark, base)
+    return quality.check_scd_coverage(t.listings, t.scd)
 
 
 def warehouse_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """All warehouse tables, each computed once and kept for the checks that reuse it."""
-    bronze = _bronze(spark, base)
-    tracked = _t(spark, base, "tracked_products")
-    listings = silver.stg_listing_prices(bronze).cache()
-    products = silver.stg_products(bronze).cache()
-    scd = history.scd_listing_prices(listings).cache()
-    dim_p = gold.dim_product(products, tracked).cache()
-    daily = gold.fct_product_daily(listings).cache()
+    """All warehouse tables for the quality report; those read by several checks are kept
+    after their first computation."""
+    t = Tables(spark, base)
     return {
-        "api_responses": bronze,
-        "stg_listing_prices": listings,
-        "stg_products": products,
-        "scd_listing_prices": scd,
-        "dim_product": dim_p,
-        "dim_seller": gold.dim_seller(listings),
-        "fct_listing_daily": gold.fct_listing_daily(listings),
-        "fct_product_daily": daily,
-        "fct_price_changes": gold.fct_price_changes(scd),
-        "mart_weekly_movers": gold.mart_weekly_movers(daily, dim_p, WEEK),
+        "api_responses": t.bronze,
+        "stg_listing_prices": t.listings,
+        "stg_products": t.products.cache(),
+        "scd_listing_prices": t.scd.cache(),
+        "dim_product": t.dim_product.cache(),
+        "dim_seller": t.dim_seller.cache(),
+        "fct_listing_daily": t.facts,
+        "fct_product_daily": t.daily.cache(),
+        "fct_price_changes": t.changes,
+        "mart_weekly_movers": t.weekly,
     }
 
 
@@ -384,9 +409,8 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    return warehouse.build_warehouse(
-        spark, _bronze(spark, base), _t(spark, base, "tracked_products"), scratch(spark, "warehouse")
-    )
+    t = Tables(spark, base)
+    return warehouse.build_warehouse(spark, t.bronze, t.tracked, scratch(spark, "warehouse"))
 
 
 # ---- ingest and run log -----------------------------------------------------------------
@@ -394,73 +418,75 @@ def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
 def land_bronze_batch(spark: SparkSession, base: str) -> DataFrame:
     """Land the responses as one batch into a fresh bronze log, stamped with the newest
     landing instant of the input."""
-    responses = _bronze(spark, base)
+    responses = Tables(spark, base).bronze
     now = responses.agg(F.max("loaded_at")).first()[0]
     return bronze_io.append_bronze(responses, scratch(spark, "bronze"), now)
 
 
 def bronze_jsonl_export(spark: SparkSession, base: str) -> DataFrame:
     path = scratch(spark, "bronze-jsonl")
-    bronze_io.write_bronze_jsonl(_bronze(spark, base), path)
+    bronze_io.write_bronze_jsonl(Tables(spark, base).bronze, path)
     return bronze_io.read_bronze_jsonl(spark, path)
 
 
 def fold_run_log(spark: SparkSession, base: str) -> DataFrame:
-    return _runs(spark, base)
+    return Tables(spark, base).runs
 
 
 # ---- product selection ------------------------------------------------------------------
 
 def resolve_product_refs(spark: SparkSession, base: str) -> DataFrame:
-    return _refs(spark, base)
+    return Tables(spark, base).refs
 
 
 def search_candidates(spark: SparkSession, base: str) -> DataFrame:
-    return _candidates(spark, base)
+    return Tables(spark, base).candidates
 
 
 def match_watchlist(spark: SparkSession, base: str) -> DataFrame:
-    return _matched(spark, base)
+    return Tables(spark, base).matched
 
 
 def pinned_products(spark: SparkSession, base: str) -> DataFrame:
-    return discovery.pinned_products(_refs(spark, base), _bronze(spark, base))
+    t = Tables(spark, base)
+    return discovery.pinned_products(t.refs, t.bronze)
 
 
 def select_tracked_products(spark: SparkSession, base: str) -> DataFrame:
-    return _selection(spark, base)
+    return Tables(spark, base).selection
 
 
 def discovery_preview(spark: SparkSession, base: str) -> DataFrame:
-    return discovery.discovery_preview(_selection(spark, base), _matched(spark, base), _t(spark, base, "availability"))
+    t = Tables(spark, base)
+    return discovery.discovery_preview(t.selection, t.matched, t.table("availability"))
 
 
 def registry_staleness(spark: SparkSession, base: str) -> DataFrame:
     """Staleness against the fingerprint of the latest refresh, as of that refresh."""
-    tracked = _t(spark, base, "tracked_products")
+    tracked = Tables(spark, base).tracked
     latest = tracked.select(F.max_by("watchlist_fingerprint", F.struct("refreshed_at", "product_id"))).scalar()
     now = tracked.select(F.max("refreshed_at")).scalar()
     return discovery.registry_staleness(tracked, latest, now, STALE_AFTER_DAYS)
 
 
 def refresh_tracked_products(spark: SparkSession, base: str) -> DataFrame:
-    bronze = _bronze(spark, base)
-    rules, pins = _t(spark, base, "watch_rules"), _t(spark, base, "watch_pins")
-    fingerprint = rules.sparkSession.range(1).select(discovery.watchlist_fingerprint(rules, pins)).first()[0]
-    now = bronze.agg(F.max("loaded_at")).first()[0]
+    t = Tables(spark, base)
+    pins = t.table("watch_pins")
+    fingerprint = spark.range(1).select(discovery.watchlist_fingerprint(t.rules, pins)).first()[0]
+    now = t.bronze.agg(F.max("loaded_at")).first()[0]
     return refresh.refresh_tracked_products(
-        bronze, rules, pins, _t(spark, base, "availability"), _t(spark, base, "tracked_products"),
+        t.bronze, t.rules, pins, t.table("availability"), t.tracked,
         fingerprint, now, scratch(spark, "registry"), STALE_AFTER_DAYS,
     )
 
 
 def pending_price_fetches(spark: SparkSession, base: str) -> DataFrame:
     """Tracked products still lacking a price response in the latest run that priced any."""
-    bronze = _bronze(spark, base)
-    prices = bronze.filter(F.col("endpoint") == silver.ITEMS)
+    t = Tables(spark, base)
+    prices = t.bronze.filter(F.col("endpoint") == silver.ITEMS)
     run = prices.select(F.max_by("run_id", F.struct("fetched_at", "id"))).scalar()
-    return discovery.pending_price_fetches(_t(spark, base, "tracked_products"), bronze, run)
+    return discovery.pending_price_fetches(t.tracked, t.bronze, run)
 
 
 def run_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return discovery.run_coverage(_bronze(spark, base))
+    return discovery.run_coverage(Tables(spark, base).bronze)

@@ -69,3 +69,18 @@ def is_local(spark: SparkSession) -> bool:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in {"1", "true", "yes"}
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later branches and scalar subqueries then scan compact columnar files instead of
+    recomputing the plan, and the lineage is cut, so a lost executor costs a re-read rather
+    than a recomputation from the raw inputs. A single job computes and writes the data.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
