@@ -202,3 +202,24 @@ def sellers_by_state(listing_facts: DataFrame, sellers: DataFrame) -> DataFrame:
         .agg(F.count_distinct("seller_id").alias("sellers"))
         .orderBy(F.desc("sellers"), "state")
     )
+
+
+def seller_price_leadership(listing_facts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per seller: product-days with an offer, product-days on which that offer was the
+    product's lowest price (ties count for every seller at the minimum), and the share.
+
+    A competition view of the same facts the daily minimum comes from; the join is on
+    (day, product), so a hot product spreads across its days.
+    """
+    minimum = daily.select("snapshot_date", "product_id", "min_price")
+    offers = listing_facts.filter(F.col("seller_id").isNotNull()).select(
+        "seller_id", "snapshot_date", "product_id", "price"
+    )
+    marked = offers.join(minimum, ["snapshot_date", "product_id"]).withColumn(
+        "_leads", F.coalesce(F.col("price") == F.col("min_price"), F.lit(False))
+    )
+    per_day = marked.groupBy("seller_id", "snapshot_date", "product_id").agg(F.bool_or("_leads").alias("_leads"))
+    return per_day.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("product_days"),
+        F.count_if("_leads").alias("lowest_price_days"),
+    ).withColumn("leadership_share", F.col("lowest_price_days") / F.col("product_days"))

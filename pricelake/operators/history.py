@@ -109,3 +109,29 @@ def price_as_of(probes: DataFrame, scd: DataFrame) -> DataFrame:
     return p.join(days, ["product_id", "item_id", "probe_date"], "left").select(
         "product_id", "item_id", "probe_date", "version_n", "price", "valid_from", "valid_to"
     )
+
+
+def listing_lifetimes(scd: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per listing: first and last day seen, days observed, versions, price changes and the
+    date of the last change (null if its price never changed)."""
+    per_listing = scd.groupBy("product_id", "item_id").agg(
+        F.min("valid_from").alias("first_seen_date"),
+        F.max("last_seen_date").alias("last_seen_date"),
+        F.sum("days_observed").cast("bigint").alias("days_observed"),
+        F.count(F.lit(1)).alias("versions"),
+        F.bool_or("is_current").alias("is_current"),
+    )
+    moves = changes.groupBy("product_id", "item_id").agg(
+        F.count(F.lit(1)).alias("price_changes"), F.max("change_date").alias("last_change_date")
+    )
+    return per_listing.join(moves, ["product_id", "item_id"], "left").select(
+        "product_id",
+        "item_id",
+        "first_seen_date",
+        "last_seen_date",
+        "days_observed",
+        "versions",
+        F.coalesce(F.col("price_changes"), F.lit(0)).cast("bigint").alias("price_changes"),
+        "last_change_date",
+        "is_current",
+    )

@@ -490,3 +490,15 @@ def pending_price_fetches(spark: SparkSession, base: str) -> DataFrame:
 
 def run_coverage(spark: SparkSession, base: str) -> DataFrame:
     return discovery.run_coverage(Tables(spark, base).bronze)
+
+
+# ---- further questions over the same tables ---------------------------------------------
+
+def seller_price_leadership(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return analytics.seller_price_leadership(t.facts, t.daily)
+
+
+def listing_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return history.listing_lifetimes(t.scd, t.changes)
