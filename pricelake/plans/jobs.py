@@ -53,7 +53,8 @@ class Tables:
     the "last day" scalar subqueries), so it is checkpointed once into the shared
     checkpoint folder: every branch then reads the checkpoint instead of re-scanning bronze,
     re-shuffling responses and re-parsing JSON, and lineage stays short if an executor is
-    lost. Jobs that read the listings once pass ``reuse=False`` and skip the write.
+    lost. Jobs that read the listings once pass ``reuse=False`` and skip the write (the
+    history reads them twice, for its rows and for the product calendar).
     """
 
     def __init__(self, spark: SparkSession, base: str, reuse: bool = True):
@@ -183,7 +184,7 @@ def unparsable_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scd_listing_prices(spark: SparkSession, base: str) -> DataFrame:
-    return Tables(spark, base, reuse=False).scd
+    return Tables(spark, base).scd
 
 
 def price_as_of(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +216,7 @@ def fct_product_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fct_price_changes(spark: SparkSession, base: str) -> DataFrame:
-    return Tables(spark, base, reuse=False).changes
+    return Tables(spark, base).changes
 
 
 def mart_weekly_movers(spark: SparkSession, base: str) -> DataFrame:
@@ -374,11 +375,11 @@ def check_freshness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_scd_single_current(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_scd_single_current(Tables(spark, base, reuse=False).scd)
+    return quality.check_scd_single_current(Tables(spark, base).scd)
 
 
 def check_scd_no_overlap(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_scd_no_overlap(Tables(spark, base, reuse=False).scd)
+    return quality.check_scd_no_overlap(Tables(spark, base).scd)
 
 
 def check_scd_coverage(spark: SparkSession, base: str) -> DataFrame:
