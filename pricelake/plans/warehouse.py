@@ -46,7 +46,7 @@ MODELS = [
 ]
 
 
-def _verdict(spark: SparkSession, table: str, tables: dict[str, DataFrame]) -> tuple[int, int]:
+def _failures(spark: SparkSession, table: str, tables: dict[str, DataFrame]) -> tuple[int, int]:
     runnable = [
         c for c in checks_for(table)
         if (c.parent is None or c.parent[0] in tables) and all(n in tables for n in c.needs)
@@ -74,7 +74,7 @@ def build_warehouse(spark: SparkSession, bronze: DataFrame, tracked: DataFrame,
 
     def record(name: str, df: DataFrame) -> None:
         tables[name] = df
-        errors, warns = _verdict(spark, name, tables)
+        errors, warns = _failures(spark, name, tables)
         summary.append((name, df.count(), errors, warns, errors == 0))
         if errors:
             failed.add(name)

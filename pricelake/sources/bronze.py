@@ -65,7 +65,15 @@ def append_bronze(records: DataFrame, path: str, now: dt.datetime, tz: str = LOC
     batch = bronze_records(records, tz).withColumn("loaded_at", F.lit(now).cast("timestamp"))
     if batch.isEmpty():
         return spark.createDataFrame([], BRONZE)
-    batch.select(*BRONZE.fieldNames()).write.mode("append").partitionBy("snapshot_date").parquet(path)
+    # Within each date, files are sorted by endpoint and product, so the min/max statistics
+    # of Parquet row groups let readers of one endpoint or product skip the rest.
+    (
+        batch.select(*BRONZE.fieldNames())
+        .sortWithinPartitions("snapshot_date", "endpoint", "product_id")
+        .write.mode("append")
+        .partitionBy("snapshot_date")
+        .parquet(path)
+    )
     stored = spark.read.schema(BRONZE).parquet(path)
     return stored.filter(F.col("loaded_at") == F.lit(now).cast("timestamp")).select(*BRONZE.fieldNames())
 

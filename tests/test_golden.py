@@ -1,4 +1,4 @@
-"""The reference's end-to-end scenario: two products, four listings, three days."""
+"""End-to-end scenario: two products, four listings, three days, with hand-worked results."""
 
 import datetime as dt
 from decimal import Decimal
