@@ -134,15 +134,18 @@ def match_watchlist(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def latest_details(bronze: DataFrame) -> DataFrame:
-    """Name and domain of each product's latest 200 detail (name '' when absent)."""
+    """Name and domain of each product's latest 200 detail; ``name`` is '' when the body has
+    none, ``detail_name`` keeps that as null."""
     details = bronze.filter((F.col("endpoint") == DETAIL) & (F.col("status") == 200)).select(
         "id", "product_id", "fetched_at", "payload"
     )
     latest = latest_per_key(details, ["product_id"], latest_first())
     v = parsed_payload("payload")
+    name = F.try_variant_get(v, "$.name", "string")
     return latest.select(
         "product_id",
-        F.coalesce(F.try_variant_get(v, "$.name", "string"), F.lit("")).alias("name"),
+        F.coalesce(name, F.lit("")).alias("name"),
+        name.alias("detail_name"),
         F.try_variant_get(v, "$.domain_id", "string").alias("domain_id"),
     )
 
@@ -152,7 +155,7 @@ def pinned_products(refs: DataFrame, bronze: DataFrame) -> DataFrame:
     pins = refs.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.min_by(F.struct("priority", "pin_group"), "priority").alias("_pin")
     )
-    return pins.join(latest_details(bronze), "product_id").select(
+    return pins.join(latest_details(bronze).drop("detail_name"), "product_id").select(
         "product_id",
         "name",
         "domain_id",
@@ -230,7 +233,7 @@ def select_tracked_products(
         if changed == 0:
             break
     taken = walk.filter(F.col("avail"))
-    names = latest_details(bronze).select("product_id", F.col("name").alias("_detail_name"))
+    names = latest_details(bronze).select("product_id", F.col("detail_name").alias("_detail_name"))
     picked = taken.join(names, "product_id", "left").select(
         "product_id",
         F.coalesce(F.col("_detail_name"), F.col("name"), F.lit("")).alias("name"),
