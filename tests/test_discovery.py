@@ -181,3 +181,21 @@ def test_invalid_rule_pattern_fails_early(spark):
 
     with pytest.raises(Exception):
         discovery.validate_rule_patterns(rules_df(spark, [(1, "bad", "q", None, 1, "(unclosed", None)]))
+
+
+def test_selection_on_landed_tables_equals_sequential_model(spark, tables_root):
+    import os
+
+    from pricelake.plans import jobs
+
+    for scale in ["sf0.01", "odd", "sf0.1"]:
+        base = os.path.join(tables_root, scale)
+        t = jobs.Tables(spark, base)
+        matched = [(r.priority, r.rule_name, r.rank, r.product_id) for r in t.matched.filter("matched").collect()]
+        rules = [(r.priority, r.max_products) for r in t.rules.collect()]
+        avail = {r.product_id: r.status for r in t.table("availability").collect()}
+        pinned_ids = {r.product_id for r in t.refs.filter("product_id is not null").collect()}
+        kept = [r.product_id for r in jobs.pinned_products(spark, base).orderBy("priority").collect()]
+        expected = sequential_model(matched, rules, avail, pinned_ids, kept)
+        got = [r.product_id for r in t.selection.orderBy("pick_order").collect()]
+        assert got == expected, scale
