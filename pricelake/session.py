@@ -46,8 +46,9 @@ def local_session(app: str = "pricelake", cores: int | str = "*", partitions: in
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints.
 
-    Clusters name it in ``spark.checkpoint.dir``; it is read from the session. Only when it
-    is unset (a local session) a fresh folder is made for this process.
+    Clusters name it in ``spark.checkpoint.dir``; it is read from the session. Only a local
+    session without it gets a fresh folder of its own; on a cluster a machine-local folder
+    would be lost with its executor, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -57,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     folder = tempfile.mkdtemp(prefix="pricelake-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
