@@ -55,7 +55,7 @@ def load_listings(spark: SparkSession, bronze: DataFrame, path: str, lookback_da
     cutoff = None if full_refresh else listing_cutoff(target, lookback_days)
     if cutoff is None:
         fresh = stg_listing_prices(bronze).select(*LISTING_COLUMNS)
-        fresh.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+        partitions.replace_all(fresh, path)
         return read_listings(spark, path)
     window_dates = {
         r[0] for r in target.filter(F.col("snapshot_date") >= F.lit(cutoff)).select("snapshot_date").distinct().collect()

@@ -35,6 +35,17 @@ def overwrite_dates(df: DataFrame, path: str, column: str = "snapshot_date") ->
     )
 
 
+def replace_all(df: DataFrame, path: str, column: str = "snapshot_date") -> None:
+    """Rewrite the whole table at ``path`` partitioned by ``column``; dates absent from
+    ``df`` disappear."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
 def empty_dates(spark: SparkSession, path: str, schema: T.StructType, dates: Iterable[dt.date],
                 column: str = "snapshot_date") -> None:
     """Empty the given date partitions of the table at ``path``.

@@ -12,8 +12,13 @@ from pyspark.sql import types as T
 
 from pricelake.operators import gold, history, silver
 from pricelake.operators.quality import ERROR, WARN, checks_for, run_checks
+from pricelake.plans import partitions
 from pricelake.plans.incremental import LOOKBACK_DAYS, load_listings
 
+# Facts read mostly by date ranges ("the last day", "the last 30 days") are written
+# partitioned by date so those reads prune files.
+DATE_PARTITIONED = {"fct_listing_daily": "snapshot_date", "fct_product_daily": "snapshot_date"}
+
 SUMMARY = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -91,6 +96,10 @@ def build_warehouse(spark: SparkSession, bronze: DataFrame, tracked: DataFrame,
         else:
             df = model.build(*[tables[i] for i in model.inputs])
         out = os.path.join(path, model.name)
-        df.write.mode("overwrite").parquet(out)
-        record(model.name, spark.read.parquet(out))
+        column = DATE_PARTITIONED.get(model.name)
+        if column:
+            partitions.replace_all(df, out, column)
+        else:
+            df.write.mode("overwrite").parquet(out)
+        record(model.name, spark.read.parquet(out).select(*df.columns))
     return spark.createDataFrame(summary, SUMMARY)

@@ -103,6 +103,18 @@ def test_incremental_equals_full_and_handles_late_data(spark, tmp_path):
     assert rows_of(load_listings(spark, b2, path, full_refresh=True)) == rows_of(silver.stg_listing_prices(b2))
 
 
+def test_full_refresh_drops_dates_that_no_longer_exist(spark, tmp_path):
+    path = str(tmp_path / "listings")
+    load_listings(spark, bronze(spark, [day_rows("MLA1", d, 10) for d in range(1, 4)]), path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        only_later = bronze(spark, [day_rows("MLA1", d, 10) for d in range(2, 4)])
+        refreshed = load_listings(spark, only_later, path, full_refresh=True)
+        assert sorted({r.snapshot_date.day for r in refreshed.collect()}) == [2, 3]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
 def test_incremental_rerun_is_idempotent(spark, tmp_path):
     base = [day_rows("MLA1", d, 100 + d) for d in range(1, 8)]
     later = base + [day_rows("MLA1", 6, 0, status=404, hour=20), day_rows("MLA2", 5, 10)]
