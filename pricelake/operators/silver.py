@@ -49,14 +49,18 @@ def quarantine_reason(endpoint: Column | str = "endpoint", payload: Column | str
     )
 
 
+def quarantined_rows(bronze: DataFrame) -> DataFrame:
+    """The bronze rows of successful responses whose body cannot be read, with the reason."""
+    ok = bronze.filter(F.col("status") == 200)
+    return ok.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
+
+
+QUARANTINE_COLUMNS = ["id", "run_id", "endpoint", "product_id", "snapshot_date", "reason"]
+
+
 def unparsable_responses(bronze: DataFrame) -> DataFrame:
     """Successful responses whose body cannot be read as the expected JSON, one per row id."""
-    ok = bronze.filter(F.col("status") == 200)
-    return (
-        ok.select("id", "run_id", "endpoint", "product_id", "snapshot_date",
-                  quarantine_reason().alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return quarantined_rows(bronze).select(*QUARANTINE_COLUMNS)
 
 
 def latest_daily_response(bronze: DataFrame) -> DataFrame:

@@ -176,11 +176,11 @@ def stg_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unparsable_responses(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantine report; the rows are also written aside for inspection."""
-    report = silver.unparsable_responses(Tables(spark, base).bronze)
+    """Quarantine report. The offending bronze rows, bodies included, are written aside with
+    their reason; listing and product parsing already leave them out."""
     out = scratch(spark, "quarantine")
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    silver.quarantined_rows(Tables(spark, base).bronze).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*silver.QUARANTINE_COLUMNS)
 
 
 def scd_listing_prices(spark: SparkSession, base: str) -> DataFrame:
