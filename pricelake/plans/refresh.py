@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pricelake.operators import discovery
 from pricelake.sources.registry import replace_tracked_products
