@@ -37,3 +37,17 @@ def sorted_median(sorted_prices: Column | str) -> Column:
 def second_smallest(sorted_prices: Column | str) -> Column:
     """Second element of an ascending array, repeats included; null with fewer than two."""
     return F.get(_col(sorted_prices), 1).cast(MONEY)
+
+
+def sorted_quantile(sorted_prices: Column | str, quarter: int) -> Column:
+    """The quarter/4 quantile of an ascending decimal array with linear interpolation between
+    neighbours (as percentile_cont), rounded half up to cents; null for an empty array."""
+    arr = F.col(sorted_prices) if isinstance(sorted_prices, str) else sorted_prices
+    n = F.size(arr)
+    scaled = (n - 1) * quarter
+    lo = F.floor(scaled / 4).cast("int")
+    step = (scaled % 4).cast("int")
+    low = F.get(arr, lo)
+    high = F.coalesce(F.get(arr, lo + 1), low)
+    value = F.round(low + (high - low) * step / F.lit(4), 2)
+    return F.when(n > 0, value).cast(MONEY)

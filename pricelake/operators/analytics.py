@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.money import sorted_quantile
 from pricelake.operators.gold import last_day
 
 OTHER_GROUP = "otros"
@@ -223,3 +224,29 @@ def seller_price_leadership(listing_facts: DataFrame, daily: DataFrame) -> DataF
         F.count(F.lit(1)).alias("product_days"),
         F.count_if("_leads").alias("lowest_price_days"),
     ).withColumn("leadership_share", F.col("lowest_price_days") / F.col("product_days"))
+
+
+def price_dispersion(listings: DataFrame) -> DataFrame:
+    """How scattered a product's offers are each day: offers with a price, first and third
+    quartile (interpolated, to cents), their spread, and the coefficient of variation
+    (population standard deviation over the mean, 4 places; null when the mean is 0).
+
+    Tight markets have a small spread; a large one flags outliers or mixed conditions. The
+    per-day price array is bounded by one response's listings.
+    """
+    per_day = listings.groupBy("snapshot_date", "product_id").agg(
+        F.count("price").alias("offers"),
+        F.sort_array(F.collect_list("price")).alias("_prices"),
+        F.stddev_pop(F.col("price").cast("double")).alias("_sd"),
+        F.avg(F.col("price").cast("double")).alias("_mean"),
+    )
+    q1, q3 = sorted_quantile("_prices", 1), sorted_quantile("_prices", 3)
+    return per_day.select(
+        "snapshot_date",
+        "product_id",
+        "offers",
+        q1.alias("q1_price"),
+        q3.alias("q3_price"),
+        (q3 - q1).cast("decimal(14,2)").alias("spread"),
+        F.round(F.try_divide(F.col("_sd"), F.col("_mean")), 4).alias("variation"),
+    )

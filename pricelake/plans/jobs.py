@@ -503,3 +503,7 @@ def seller_price_leadership(spark: SparkSession, base: str) -> DataFrame:
 def listing_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return history.listing_lifetimes(t.scd, t.changes)
+
+
+def price_dispersion(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.price_dispersion(Tables(spark, base, reuse=False).listings)

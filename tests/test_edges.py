@@ -166,3 +166,21 @@ def test_empty_inputs(spark):
     assert len(mix) == 1 and mix[0].listings == 0 and mix[0].free_shipping_share is None
     s = analytics.changes_summary(changes, daily).collect()
     assert [(r.drops, r.rises) for r in s] == [(0, 0)]
+
+
+def test_quartiles_match_interpolated_percentiles(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(3)
+    rows = []
+    for p in range(12):
+        n = rng.randint(1, 9)
+        rows += [(d(1), f"P{p}", f"I{p}-{k}", D(f"{rng.randint(100, 999)}.{rng.randint(0, 99):02d}")) for k in range(n)]
+    got = {r.product_id: (r.q1_price, r.q3_price) for r in analytics.price_dispersion(listings(spark, rows)).collect()}
+    for p in got:
+        prices = sorted(float(r[3]) for r in rows if r[1] == p)
+        want = tuple(D(str(np.percentile(prices, q, method="linear"))).quantize(D("0.01"), rounding="ROUND_HALF_UP")
+                     for q in (25, 75))
+        assert got[p] == want, p
