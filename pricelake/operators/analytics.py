@@ -250,3 +250,41 @@ def price_dispersion(listings: DataFrame) -> DataFrame:
         (q3 - q1).cast("decimal(14,2)").alias("spread"),
         F.round(F.try_divide(F.col("_sd"), F.col("_mean")), 4).alias("variation"),
     )
+
+
+def seller_churn(listings: DataFrame) -> DataFrame:
+    """Per product and calendar week (weeks start on Monday) with listings: distinct sellers,
+    sellers that appeared since the previous calendar week, and sellers that left.
+
+    Presence sets are compared with anti-joins on a key shifted by one week, so a product
+    with many sellers costs one row per seller and week, never pairs of sellers.
+    """
+    week = F.date_trunc("week", F.col("snapshot_date")).cast("date")
+    present = listings.filter(F.col("seller_id").isNotNull()).select(
+        "product_id", week.alias("week"), "seller_id"
+    ).distinct()
+    weeks = listings.select("product_id", week.alias("week")).distinct()
+    keys = ["product_id", "week", "seller_id"]
+    last_week = present.withColumn("week", F.date_add("week", 7))
+    appeared = present.join(last_week, keys, "left_anti").groupBy("product_id", "week").agg(
+        F.count(F.lit(1)).alias("appeared")
+    )
+    left = (
+        last_week.join(present, keys, "left_anti")
+        .join(weeks, ["product_id", "week"], "left_semi")
+        .groupBy("product_id", "week")
+        .agg(F.count(F.lit(1)).alias("left"))
+    )
+    sellers = present.groupBy("product_id", "week").agg(F.count(F.lit(1)).alias("sellers"))
+    return (
+        weeks.join(sellers, ["product_id", "week"], "left")
+        .join(appeared, ["product_id", "week"], "left")
+        .join(left, ["product_id", "week"], "left")
+        .select(
+            "product_id",
+            "week",
+            F.coalesce("sellers", F.lit(0)).alias("sellers"),
+            F.coalesce("appeared", F.lit(0)).alias("appeared"),
+            F.coalesce("left", F.lit(0)).alias("left"),
+        )
+    )

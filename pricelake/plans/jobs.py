@@ -507,3 +507,7 @@ def listing_lifetimes(spark: SparkSession, base: str) -> DataFrame:
 
 def price_dispersion(spark: SparkSession, base: str) -> DataFrame:
     return analytics.price_dispersion(Tables(spark, base, reuse=False).listings)
+
+
+def seller_churn(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.seller_churn(Tables(spark, base).listings)
