@@ -5,36 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.session import materialize
+
 
 def global_rank(df: DataFrame, order: Column, name: str, partitions: int | None = None) -> DataFrame:
     """Add SQL ``RANK()`` over the whole DataFrame by ``order`` ascending, nulls last.
 
     An unpartitioned window would sort every row in a single task. Instead the rows are
-    range-partitioned on the key (equal keys land in the same partition), ranked inside each
-    partition, and shifted by the row count of all earlier partitions. The offsets table has
-    one row per partition, so broadcasting it is bounded by the partition count.
+    range-partitioned on the key (equal keys land in the same partition) and ranked inside
+    each partition; each rank is then shifted by the row count of all earlier partitions.
+    Partition ids and local ranks are written once to the checkpoint folder before they
+    are counted, so the counts and the ranks come from the same partitioning even though
+    range bounds are sampled. The offsets table has one row per partition, so
+    broadcasting it is bounded by the partition count.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col("_rank_key").asc_nulls_last()
     ranged = (
         df.withColumn("_rank_key", order)
-        .repartitionByRange(n, F.col("_rank_key").asc_nulls_last())
+        .repartitionByRange(n, key)
         .withColumn("_rank_part", F.spark_partition_id())
     )
-    counts = ranged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
+    local = ranged.withColumn(
+        "_rank_local", F.rank().over(Window.partitionBy("_rank_part").orderBy(key))
+    )
+    fixed = materialize(local, "rank")
+    counts = fixed.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
     offsets = counts.select(
         "_rank_part",
         F.coalesce(
-            F.sum("_rank_n").over(
-                Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_rank_n").over(Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_rank_offset"),
     )
-    local = F.rank().over(Window.partitionBy("_rank_part").orderBy(F.col("_rank_key").asc_nulls_last()))
     return (
-        ranged.withColumn("_rank_local", local)
-        .join(F.broadcast(offsets), "_rank_part")
+        fixed.join(F.broadcast(offsets), "_rank_part")
         .withColumn(name, (F.col("_rank_offset") + F.col("_rank_local")).cast("int"))
         .drop("_rank_key", "_rank_part", "_rank_local", "_rank_offset")
     )

@@ -184,3 +184,18 @@ def test_quartiles_match_interpolated_percentiles(spark):
         want = tuple(D(str(np.percentile(prices, q, method="linear"))).quantize(D("0.01"), rounding="ROUND_HALF_UP")
                      for q in (25, 75))
         assert got[p] == want, p
+
+
+def test_global_rank_equals_sql_rank_with_ties_and_nulls(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from pricelake.functions.ranking import global_rank
+
+    rng = random.Random(11)
+    rows = [(i, rng.choice([None, *range(40)])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, v int").repartition(7)
+    got = {r.id: r.rk for r in global_rank(df, F.col("v"), "rk", partitions=6).collect()}
+    want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())).alias("rk")).collect()}
+    assert got == want
