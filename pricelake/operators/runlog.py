@@ -14,7 +14,8 @@ def fold_run_log(run_events: DataFrame) -> DataFrame:
     the latest finish. A run with no finish stays 'running'. Duration is rounded to 0.1 s.
 
     One grouped pass with conditional max_by replaces the in-place update of a run table;
-    partial aggregation keeps repeated events from piling up on one task.
+    partial aggregation keeps repeated events from piling up on one task. Events at the same
+    instant are ordered by their contents, so the result never depends on input order.
     """
     is_start = F.col("kind") == "start"
     is_finish = F.col("kind") == "finish"
@@ -23,9 +24,9 @@ def fold_run_log(run_events: DataFrame) -> DataFrame:
     finish = F.struct(*FINISH_FIELDS)
     folded = run_events.groupBy("run_id").agg(
         F.min(start_ts).alias("started_at"),
-        F.min_by(F.struct("triggered_by"), start_ts).alias("_start"),
+        F.min_by(F.struct("triggered_by"), F.when(is_start, F.struct("ts", "triggered_by"))).alias("_start"),
         F.max(finish_ts).alias("finished_at"),
-        F.max_by(finish, finish_ts).alias("_finish"),
+        F.max_by(finish, F.when(is_finish, F.struct(F.col("ts"), finish))).alias("_finish"),
     )
     seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")).cast("decimal(20,0)") / F.lit(1000000)
     has_finish = F.col("finished_at").isNotNull()
