@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.money import sorted_quantile
+from pricelake.functions.money import pct, sorted_quantile
 from pricelake.operators.gold import last_day
 
 OTHER_GROUP = "otros"
@@ -288,3 +288,20 @@ def seller_churn(listings: DataFrame) -> DataFrame:
             F.coalesce("left", F.lit(0)).alias("left"),
         )
     )
+
+
+# Listing conditions compared side by side, in column order.
+MIX_CONDITIONS = ["new", "used", "refurbished"]
+
+
+def offer_condition_mix(listings: DataFrame) -> DataFrame:
+    """Per product and day: listings and minimum price for new, used and refurbished offers,
+    and how far the cheapest used offer sits below the cheapest new one (pct, null when
+    either is missing). Other or missing conditions count only in ``listings``."""
+    aggs = [F.count(F.lit(1)).alias("listings")]
+    for c in MIX_CONDITIONS:
+        is_c = F.col("condition") == c
+        aggs.append(F.count_if(is_c).alias(f"{c}_listings"))
+        aggs.append(F.min(F.when(is_c, F.col("price"))).alias(f"min_{c}_price"))
+    per_day = listings.groupBy("snapshot_date", "product_id").agg(*aggs)
+    return per_day.withColumn("used_vs_new_pct", pct(F.col("min_used_price"), F.col("min_new_price")))

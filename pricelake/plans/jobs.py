@@ -511,3 +511,7 @@ def price_dispersion(spark: SparkSession, base: str) -> DataFrame:
 
 def seller_churn(spark: SparkSession, base: str) -> DataFrame:
     return analytics.seller_churn(Tables(spark, base).listings)
+
+
+def offer_condition_mix(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.offer_condition_mix(Tables(spark, base, reuse=False).listings)
