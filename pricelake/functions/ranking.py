@@ -44,3 +44,42 @@ def global_rank(df: DataFrame, order: Column, name: str, partitions: int | None
         .withColumn(name, (F.col("_rank_offset") + F.col("_rank_local")).cast("int"))
         .drop("_rank_key", "_rank_part", "_rank_local", "_rank_offset")
     )
+
+
+def exact_median(df: DataFrame, column: str, partitions: int | None = None) -> Column:
+    """Exact median of a numeric column (mean of the two middle values for even counts) as a
+    scalar subquery; null when there are no non-null values.
+
+    A percentile buffer would merge every distinct value in one task. Here the values are
+    counted per distinct value (map-side), range-partitioned, given running counts inside
+    each partition plus the totals of earlier partitions, and the one or two middle
+    positions are picked.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    ranged = values.repartitionByRange(n_parts, "_v").withColumn("_p", F.spark_partition_id())
+    running = Window.partitionBy("_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fixed = materialize(ranged.withColumn("_cum", F.sum("_c").over(running)), "median")
+    totals = fixed.groupBy("_p").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select(
+        "_p",
+        F.coalesce(
+            F.sum("_t").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    n = totals.select(F.sum("_t")).scalar()
+    low_k, high_k = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+    placed = fixed.join(F.broadcast(offsets), "_p").select(
+        "_v", (F.col("_off") + F.col("_cum") - F.col("_c") + 1).alias("_first"), (F.col("_off") + F.col("_cum")).alias("_last")
+    )
+    def holds(k: Column) -> Column:
+        return (F.col("_first") <= k) & (k <= F.col("_last"))
+
+    middle = placed.agg(
+        F.max(F.when(holds(low_k), F.col("_v"))).alias("_lo"),
+        F.max(F.when(holds(high_k), F.col("_v"))).alias("_hi"),
+    )
+    return middle.select(((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2)).scalar()

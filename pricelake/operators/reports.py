@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions import formats
+from pricelake.functions.ranking import exact_median
 from pricelake.session import LOCAL_TZ
 
 OTHER_STATES = "Otras"
@@ -59,11 +60,11 @@ def _in_groups(recent: DataFrame, groups: list[str] | DataFrame) -> DataFrame:
 def change_stats(recent: DataFrame, groups: list[str] | DataFrame) -> DataFrame:
     """Drops, rises and the exact median change_pct among the chosen groups' changes."""
     rows = _in_groups(recent, groups)
+    median = exact_median(rows, "change_pct")
     return rows.agg(
         F.count_if(F.col("change_pct") < 0).alias("drops"),
         F.count_if(F.col("change_pct") > 0).alias("rises"),
-        F.median(F.col("change_pct").cast("double")).alias("median_change_pct"),
-    )
+    ).select("drops", "rises", median.alias("median_change_pct"))
 
 
 def changes_per_day(recent: DataFrame, groups: list[str] | DataFrame) -> DataFrame:

@@ -199,3 +199,19 @@ def test_global_rank_equals_sql_rank_with_ties_and_nulls(spark):
     got = {r.id: r.rk for r in global_rank(df, F.col("v"), "rk", partitions=6).collect()}
     want = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())).alias("rk")).collect()}
     assert got == want
+
+
+def test_exact_median_matches_sorted_middle(spark):
+    import random
+
+    from pricelake.functions.ranking import exact_median
+
+    rng = random.Random(5)
+    for size in [0, 1, 2, 7, 40, 301]:
+        vals = [D(f"{rng.randint(-300, 300)}.{rng.randint(0, 99):02d}") if rng.random() > 0.1 else None for _ in range(size)]
+        vals += [D("1.00")] * (size // 5)
+        df = spark.createDataFrame([(v,) for v in vals], "x decimal(20,2)").repartition(4)
+        got = spark.range(1).select(exact_median(df, "x", partitions=3)).first()[0]
+        xs = sorted(float(v) for v in vals if v is not None)
+        want = None if not xs else (xs[(len(xs) - 1) // 2] + xs[len(xs) // 2]) / 2
+        assert (got is None and want is None) or abs(got - want) < 1e-9, (size, got, want)
