@@ -160,18 +160,22 @@ def featured_product(daily: DataFrame) -> Column:
 # ---- silver -----------------------------------------------------------------------------
 
 def latest_daily_response(spark: SparkSession, base: str) -> DataFrame:
+    """The latest listing response per local day and product, kept only when it succeeded."""
     return silver.latest_daily_response(Tables(spark, base).bronze)
 
 
 def stg_listing_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Typed listing rows from each product-day's latest successful listing response."""
     return silver.stg_listing_prices(Tables(spark, base).bronze)
 
 
 def catalog_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Main catalog attributes (brand, line, model, colour, memory, RAM) of every readable detail."""
     return silver.catalog_attributes(silver.detail_responses(Tables(spark, base).bronze))
 
 
 def stg_products(spark: SparkSession, base: str) -> DataFrame:
+    """Latest readable catalog detail per product, with its main attributes as columns."""
     return Tables(spark, base).products
 
 
@@ -184,10 +188,12 @@ def unparsable_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scd_listing_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 price history of every listing."""
     return Tables(spark, base).scd
 
 
 def price_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing-day probed against the history: the version in force that day."""
     t = Tables(spark, base)
     probes = t.listings.select("product_id", "item_id", F.col("snapshot_date").alias("probe_date"))
     return history.price_as_of(probes, t.scd)
@@ -196,30 +202,37 @@ def price_as_of(spark: SparkSession, base: str) -> DataFrame:
 # ---- gold -------------------------------------------------------------------------------
 
 def clean_product_names(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog names with their tidy display names."""
     return gold.clean_product_names(Tables(spark, base).products)
 
 
 def dim_product(spark: SparkSession, base: str) -> DataFrame:
+    """Product dimension: attributes, display name and watch group."""
     return Tables(spark, base).dim_product
 
 
 def dim_seller(spark: SparkSession, base: str) -> DataFrame:
+    """Seller dimension: latest location, activity span, products offered, official store."""
     return Tables(spark, base, reuse=False).dim_seller
 
 
 def fct_listing_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily listing facts with discount and fulfilment flag."""
     return Tables(spark, base, reuse=False).facts
 
 
 def fct_product_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per product and day: offer count, price distribution and change of the minimum."""
     return Tables(spark, base, reuse=False).daily
 
 
 def fct_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price-change events between consecutive versions of a listing."""
     return Tables(spark, base).changes
 
 
 def mart_weekly_movers(spark: SparkSession, base: str) -> DataFrame:
+    """Products seen on the last day with their weekly change of the cheapest price."""
     return Tables(spark, base).weekly
 
 
@@ -234,56 +247,68 @@ def weekly_drops_from_bronze(spark: SparkSession, base: str) -> DataFrame:
 # ---- analytical queries -----------------------------------------------------------------
 
 def overview(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures of the last day of data."""
     t = Tables(spark, base)
     return analytics.overview(t.facts, t.daily)
 
 
 def movers(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly movers for display, biggest fall first."""
     return analytics.movers(Tables(spark, base).weekly)
 
 
 def products_with_history(spark: SparkSession, base: str) -> DataFrame:
+    """Products with daily facts, for a product picker."""
     t = Tables(spark, base)
     return analytics.products_with_history(t.dim_product, t.daily)
 
 
 def product_history(spark: SparkSession, base: str) -> DataFrame:
+    """The featured product's daily series."""
     t = Tables(spark, base)
     return analytics.product_history(t.daily, featured_product(t.daily))
 
 
 def product_listings(spark: SparkSession, base: str) -> DataFrame:
+    """The featured product's offers on its own last day, with seller details."""
     t = Tables(spark, base)
     return analytics.product_listings(t.facts, t.dim_seller, featured_product(t.daily))
 
 
 def recent_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Price changes of the last 30 days of data, with product name and group."""
     return Tables(spark, base).recent_changes
 
 
 def recent_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The 60 newest runs, public columns only."""
     return Tables(spark, base).recent_runs
 
 
 def price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Unweighted daily price index rebased to 100 at each product's first minimum."""
     return analytics.price_index(Tables(spark, base, reuse=False).daily)
 
 
 def daily_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Minimum price and its change per product over the last 30 days of data."""
     return Tables(spark, base).grid
 
 
 def market_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How the last day's offers sell: shipping, fulfilment, official store, discounts."""
     t = Tables(spark, base)
     return analytics.market_mix(t.facts, t.dim_seller)
 
 
 def changes_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Drops and rises of the last 7 days of data."""
     t = Tables(spark, base)
     return analytics.changes_summary(t.changes, t.daily, WEEK)
 
 
 def sellers_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct last-day sellers per seller state."""
     t = Tables(spark, base)
     return analytics.sellers_by_state(t.facts, t.dim_seller)
 
@@ -291,98 +316,120 @@ def sellers_by_state(spark: SparkSession, base: str) -> DataFrame:
 # ---- reports ----------------------------------------------------------------------------
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
+    """The five largest weekly falls and rises."""
     return reports.top_movers(Tables(spark, base).weekly, 5)
 
 
 def movers_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Products that changed price this week, and the longest comparison."""
     return reports.movers_summary(Tables(spark, base).weekly)
 
 
 def change_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Drops, rises and exact median change among all watch groups' recent changes."""
     t = Tables(spark, base)
     return reports.change_stats(t.recent_changes, t.groups)
 
 
 def changes_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Recent change counts per day and direction for all watch groups."""
     t = Tables(spark, base)
     return reports.changes_per_day(t.recent_changes, t.groups)
 
 
 def change_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Product-by-day matrix of the minimum-price change over the last 30 days."""
     return reports.change_heatmap(Tables(spark, base).grid, MONTH)
 
 
 def product_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Per product over the last 30 days: price series, last price and trend."""
     return reports.product_trends(Tables(spark, base).grid)
 
 
 def top_states(spark: SparkSession, base: str) -> DataFrame:
+    """The eight states with most last-day sellers plus the rest."""
     return reports.top_states(sellers_by_state(spark, base), 8)
 
 
 def price_series_long(spark: SparkSession, base: str) -> DataFrame:
+    """The featured product's minimum and median as two chart series."""
     return reports.price_series_long(product_history(spark, base))
 
 
 def product_headlines(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's figures on its latest day."""
     return reports.product_headlines(Tables(spark, base, reuse=False).daily)
 
 
 def index_headline(spark: SparkSession, base: str) -> DataFrame:
+    """Latest price-index value, its distance from 100 and the first date."""
     return reports.index_headline(analytics.price_index(Tables(spark, base, reuse=False).daily))
 
 
 def run_health(spark: SparkSession, base: str) -> DataFrame:
+    """Health of the recent runs as of the newest run event."""
     t = Tables(spark, base)
     now = t.table("run_events").select(F.max("ts")).scalar()
     return reports.run_health(t.recent_runs, now)
 
 
 def runs_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Run counts per local day and status."""
     return reports.runs_per_day(Tables(spark, base).recent_runs)
 
 
 def listing_report(spark: SparkSession, base: str) -> DataFrame:
+    """The featured product's offers formatted for export."""
     return reports.listing_report(product_listings(spark, base))
 
 
 # ---- data quality -----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Listings without a price."""
     return quality.check_not_null(Tables(spark, base, reuse=False).listings, "price")
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Listing-day keys that occur more than once."""
     return quality.check_unique(Tables(spark, base, reuse=False).listings, "listing_day_id")
 
 
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    """Listings in a currency other than ARS or USD."""
     return quality.check_accepted_values(Tables(spark, base, reuse=False).listings, "currency_id", list(quality.CURRENCY_VALUES))
 
 
 def check_positive(spark: SparkSession, base: str) -> DataFrame:
+    """Listings priced at zero or below."""
     return quality.check_positive(Tables(spark, base, reuse=False).listings, "price")
 
 
 def check_relationships(spark: SparkSession, base: str) -> DataFrame:
+    """Listing facts whose product has no dimension row."""
     t = Tables(spark, base)
     return quality.check_relationships(t.facts, "product_id", t.dim_product, "product_id")
 
 
 def check_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Age of the newest landing as of that landing."""
     bronze = Tables(spark, base).bronze
     return quality.check_freshness(bronze, bronze.select(F.max("loaded_at")).scalar())
 
 
 def check_scd_single_current(spark: SparkSession, base: str) -> DataFrame:
+    """Listings with more than one current version."""
     return quality.check_scd_single_current(Tables(spark, base).scd)
 
 
 def check_scd_no_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping versions of one listing."""
     return quality.check_scd_no_overlap(Tables(spark, base).scd)
 
 
 def check_scd_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Listing-days not covered by exactly one version at their price."""
     t = Tables(spark, base)
     return quality.check_scd_coverage(t.listings, t.scd)
 
@@ -406,10 +453,12 @@ def warehouse_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every declared data-quality check over the warehouse tables."""
     return quality.quality_report(warehouse_tables(spark, base))
 
 
 def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Build and check the nine warehouse tables in a fresh folder."""
     t = Tables(spark, base)
     return warehouse.build_warehouse(spark, t.bronze, t.tracked, scratch(spark, "warehouse"))
 
@@ -431,33 +480,40 @@ def bronze_jsonl_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fold_run_log(spark: SparkSession, base: str) -> DataFrame:
+    """Run events folded into one row per run."""
     return Tables(spark, base).runs
 
 
 # ---- product selection ------------------------------------------------------------------
 
 def resolve_product_refs(spark: SparkSession, base: str) -> DataFrame:
+    """Pinned refs normalised to product ids or rejected with a reason."""
     return Tables(spark, base).refs
 
 
 def search_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked candidates per watch rule from the latest run's search pages."""
     return Tables(spark, base).candidates
 
 
 def match_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    """Each candidate tested against its rule's include and exclude patterns."""
     return Tables(spark, base).matched
 
 
 def pinned_products(spark: SparkSession, base: str) -> DataFrame:
+    """Pinned products with a catalog detail, under their first pin's group."""
     t = Tables(spark, base)
     return discovery.pinned_products(t.refs, t.bronze)
 
 
 def select_tracked_products(spark: SparkSession, base: str) -> DataFrame:
+    """The products to track: pins, then each rule's greedy quota."""
     return Tables(spark, base).selection
 
 
 def discovery_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Dry-run report per watch group of a discovery."""
     t = Tables(spark, base)
     return discovery.discovery_preview(t.selection, t.matched, t.table("availability"))
 
@@ -490,28 +546,34 @@ def pending_price_fetches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: products priced, with and without sellers, and listings."""
     return discovery.run_coverage(Tables(spark, base).bronze)
 
 
 # ---- further questions over the same tables ---------------------------------------------
 
 def seller_price_leadership(spark: SparkSession, base: str) -> DataFrame:
+    """How often each seller offers a product's lowest price."""
     t = Tables(spark, base)
     return analytics.seller_price_leadership(t.facts, t.daily)
 
 
 def listing_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime of every listing: span, versions and price changes."""
     t = Tables(spark, base)
     return history.listing_lifetimes(t.scd, t.changes)
 
 
 def price_dispersion(spark: SparkSession, base: str) -> DataFrame:
+    """Spread of offer prices per product and day."""
     return analytics.price_dispersion(Tables(spark, base, reuse=False).listings)
 
 
 def seller_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Sellers appearing and leaving per product and week."""
     return analytics.seller_churn(Tables(spark, base).listings)
 
 
 def offer_condition_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Listings and cheapest price by condition per product and day."""
     return analytics.offer_condition_mix(Tables(spark, base, reuse=False).listings)
