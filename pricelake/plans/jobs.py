@@ -474,6 +474,7 @@ def land_bronze_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bronze_jsonl_export(spark: SparkSession, base: str) -> DataFrame:
+    """The responses written as JSON Lines folders per local date and read back."""
     path = scratch(spark, "bronze-jsonl")
     bronze_io.write_bronze_jsonl(Tables(spark, base).bronze, path)
     return bronze_io.read_bronze_jsonl(spark, path)
@@ -527,6 +528,8 @@ def registry_staleness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_tracked_products(spark: SparkSession, base: str) -> DataFrame:
+    """A discovery over the latest search run when the registry is stale for the current
+    watchlist, written as the new registry."""
     t = Tables(spark, base)
     pins = t.table("watch_pins")
     fingerprint = spark.range(1).select(discovery.watchlist_fingerprint(t.rules, pins)).first()[0]
