@@ -234,28 +234,50 @@ def _count(check: Check, df: DataFrame) -> DataFrame:
     return df.agg(*_result(check, F.count(F.lit(1))))
 
 
+def _table_pass(table: DataFrame, row_checks: list[Check], unique: Check | None) -> DataFrame:
+    """Failure counts of one table's row checks, and of its key's uniqueness, in one pass.
+
+    Row conditions are counted per key inside the grouping that uniqueness needs anyway, so
+    the table is read and shuffled once; without a uniqueness check it is a plain global
+    aggregate with map-side partials.
+    """
+    counts = [F.count_if(_row_condition(c)).alias(f"_c{i}") for i, c in enumerate(row_checks)]
+    if unique is None:
+        totals = table.agg(*counts)
+        results = [(c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
+    else:
+        key = F.col(unique.column)
+        per_key = table.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"), *counts)
+        totals = per_key.agg(
+            F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("_dup"),
+            *[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(row_checks))],
+        )
+        results = [(unique, F.col("_dup"))] + [(c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
+    stacked = F.array(*[F.struct(*_result(c, v)) for c, v in results])
+    return totals.select(F.inline(stacked))
+
+
 def run_checks(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of each check over the given tables, one row per check."""
+    """Failure count of each check over the given tables, one row per check.
+
+    Failures are offending rows for row checks, duplicated values for uniqueness, orphan
+    rows for relationships and offending listings or version pairs for history checks.
+    """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
+    per_table: dict[str, tuple[list[Check], list[Check]]] = {}
     for check in checks:
-        if check.kind in _ROW_KINDS:
-            by_table.setdefault(check.table, []).append(check)
-    for table, row_checks in by_table.items():
-        counts = tables[table].agg(
-            *[F.count_if(_row_condition(c)).alias(f"_c{i}") for i, c in enumerate(row_checks)]
-        )
-        stacked = F.array(
-            *[F.struct(*_result(c, F.col(f"_c{i}"))) for i, c in enumerate(row_checks)]
-        )
-        parts.append(counts.select(F.inline(stacked)))
+        if check.kind in _ROW_KINDS or check.kind == "unique":
+            rows, uniques = per_table.setdefault(check.table, ([], []))
+            (uniques if check.kind == "unique" else rows).append(check)
+    for table, (rows, uniques) in per_table.items():
+        parts.append(_table_pass(tables[table], rows, uniques[0] if uniques else None))
+        for extra in uniques[1:]:
+            parts.append(_count(extra, check_unique(tables[table], extra.column)))
     for check in checks:
-        if check.kind in _ROW_KINDS:
+        if check.kind in _ROW_KINDS or check.kind == "unique":
             continue
         df = tables[check.table]
-        if check.kind == "unique":
-            parts.append(_count(check, check_unique(df, check.column)))
-        elif check.kind == "relationships":
+        if check.kind == "relationships":
             parent_table, key = check.parent
             parts.append(_count(check, check_relationships(df, check.column, tables[parent_table], key)))
         elif check.kind == "scd_single_current":
