@@ -179,6 +179,7 @@ def test_pending_fetches_and_run_coverage(spark):
 def test_invalid_rule_pattern_fails_early(spark):
     import pytest
 
+    # made up for the test: a rule whose include pattern does not compile
     with pytest.raises(Exception):
         discovery.validate_rule_patterns(rules_df(spark, [(1, "bad", "q", None, 1, "(unclosed", None)]))
 

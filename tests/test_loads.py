@@ -22,6 +22,7 @@ def rows_of(df):
 
 def test_land_local_date_exact_price_text_and_nul(spark, tmp_path):
     fetched = dt.datetime(2026, 10, 6, 1, 30, tzinfo=UTC)
+    # made up for the test: a NUL inside a text field and a plain-text error body
     payload = json.dumps({"results": [listing("MLA1", 1, 1506043.15, warranty="a\u0000b", city="Ñandú")]})
     raw = spark.createDataFrame([(1, "r", "/products/{id}/items", "/products/MLA9/items", None, 200, "MLA9", fetched, payload),
                                  (2, "r", "/products/{id}/items", "/products/MLA8/items", "", 404, "MLA8", fetched, "upstream timeout")], RAW)
@@ -41,6 +42,7 @@ def test_land_local_date_exact_price_text_and_nul(spark, tmp_path):
 
 
 def test_jsonl_round_trip(spark, tmp_path):
+    # made up for the test: a plain-text body with accents and a missing body
     b = golden_bronze(spark).unionByName(
         bronze(spark, [items_response(99, "r", "MLA5", ts(9, 1, 2), status=500, payload="plain text, acentuación"),
                        items_response(98, "r", "MLA5", ts(9, 1, 3), status=500, payload=None)])
