@@ -305,3 +305,35 @@ def offer_condition_mix(listings: DataFrame) -> DataFrame:
         aggs.append(F.min(F.when(is_c, F.col("price"))).alias(f"min_{c}_price"))
     per_day = listings.groupBy("snapshot_date", "product_id").agg(*aggs)
     return per_day.withColumn("used_vs_new_pct", pct(F.col("min_used_price"), F.col("min_new_price")))
+
+
+def drop_followers(listing_facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per seller and product: days on which a competitor cut its price while the seller had
+    an offer, how many of those the seller followed with a cut of its own the next day, and
+    the share.
+
+    Competitor cuts are counted as all cuts of the product that day minus the seller's own,
+    so sellers are never paired with each other; following is an equi-join on the next day.
+    """
+    cuts = changes.filter((F.col("change_pct") < 0) & F.col("seller_id").isNotNull()).select(
+        "product_id", "seller_id", F.col("change_date").alias("snapshot_date")
+    )
+    all_cuts = cuts.groupBy("product_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_all"))
+    own_cuts = cuts.groupBy("product_id", "seller_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_own"))
+    present = listing_facts.filter(F.col("seller_id").isNotNull()).select(
+        "product_id", "seller_id", "snapshot_date"
+    ).distinct()
+    exposed = (
+        present.join(all_cuts, ["product_id", "snapshot_date"])
+        .join(own_cuts, ["product_id", "seller_id", "snapshot_date"], "left")
+        .filter(F.col("_all") - F.coalesce(F.col("_own"), F.lit(0)) > 0)
+        .select("product_id", "seller_id", "snapshot_date")
+    )
+    next_day_cuts = own_cuts.select(
+        "product_id", "seller_id", F.date_sub("snapshot_date", 1).alias("snapshot_date"), F.lit(True).alias("_followed")
+    )
+    marked = exposed.join(next_day_cuts, ["product_id", "seller_id", "snapshot_date"], "left")
+    return marked.groupBy("seller_id", "product_id").agg(
+        F.count(F.lit(1)).alias("exposed_days"),
+        F.count_if(F.coalesce(F.col("_followed"), F.lit(False))).alias("followed_days"),
+    ).withColumn("follow_share", F.col("followed_days") / F.col("exposed_days"))

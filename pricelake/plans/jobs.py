@@ -580,3 +580,9 @@ def seller_churn(spark: SparkSession, base: str) -> DataFrame:
 def offer_condition_mix(spark: SparkSession, base: str) -> DataFrame:
     """Listings and cheapest price by condition per product and day."""
     return analytics.offer_condition_mix(Tables(spark, base, reuse=False).listings)
+
+
+def drop_followers(spark: SparkSession, base: str) -> DataFrame:
+    """How often each seller follows a competitor's price cut on the next day."""
+    t = Tables(spark, base)
+    return analytics.drop_followers(t.facts, t.changes)
