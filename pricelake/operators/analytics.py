@@ -337,3 +337,17 @@ def drop_followers(listing_facts: DataFrame, changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("exposed_days"),
         F.count_if(F.coalesce(F.col("_followed"), F.lit(False))).alias("followed_days"),
     ).withColumn("follow_share", F.col("followed_days") / F.col("exposed_days"))
+
+
+def store_vs_marketplace_prices(listings: DataFrame) -> DataFrame:
+    """Per product and day: official-store offers and their cheapest price against the other
+    offers and theirs, and how far the store sits above the rest (pct, null when either
+    side is missing). Official means the listing itself names an official store."""
+    offers = listings.withColumn("_store", F.col("official_store_id").isNotNull())
+    per_day = offers.groupBy("snapshot_date", "product_id").agg(
+        F.count_if(F.col("_store")).alias("store_offers"),
+        F.min(F.when(F.col("_store"), F.col("price"))).alias("min_store_price"),
+        F.count_if(~F.col("_store")).alias("other_offers"),
+        F.min(F.when(~F.col("_store"), F.col("price"))).alias("min_other_price"),
+    )
+    return per_day.withColumn("store_premium_pct", pct(F.col("min_store_price"), F.col("min_other_price")))

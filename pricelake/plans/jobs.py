@@ -586,3 +586,8 @@ def drop_followers(spark: SparkSession, base: str) -> DataFrame:
     """How often each seller follows a competitor's price cut on the next day."""
     t = Tables(spark, base)
     return analytics.drop_followers(t.facts, t.changes)
+
+
+def store_vs_marketplace_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Official-store prices against the rest of the marketplace per product and day."""
+    return analytics.store_vs_marketplace_prices(Tables(spark, base, reuse=False).listings)
