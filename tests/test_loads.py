@@ -164,3 +164,41 @@ def test_warehouse_skips_dependants_of_failed_table(spark, tmp_path):
     out = {r.table_name: r for r in build_warehouse(spark, bad, golden_tracked(spark).limit(0), str(tmp_path / "wh")).collect()}
     assert out["stg_listing_prices"].passed is False
     assert "scd_listing_prices" not in out and "fct_product_daily" not in out
+
+
+def test_landing_and_export_round_trip_the_odd_tables(spark, tables_root, tmp_path):
+    import os
+
+    from pricelake.sources.tables import read_table
+
+    b = read_table(spark, os.path.join(tables_root, "odd"), "api_responses")
+    src = b.collect()
+    now = dt.datetime(2026, 4, 1, tzinfo=UTC)
+    landed = {r.id: r for r in append_bronze(b, str(tmp_path / "bronze"), now).collect()}
+    assert len(landed) == len(src)
+    for r in src:
+        o = landed[r.id]
+        payload = None if r.payload is None else r.payload.replace("\\u0000", "").replace("\x00", "")
+        params = "{}" if not r.params else r.params.replace("\\u0000", "")
+        local_day = (r.fetched_at - dt.timedelta(hours=3)).date()
+        assert (o.payload, o.params, o.snapshot_date, o.loaded_at.replace(tzinfo=None)) == (
+            payload, params, local_day, now.replace(tzinfo=None))
+    write_bronze_jsonl(b, str(tmp_path / "jsonl"))
+    back = read_bronze_jsonl(spark, str(tmp_path / "jsonl")).collect()
+    assert len(back) == len(src)
+
+    def key(r):
+        return (r.run_id, r.path, r.fetched_at, r.status, r.product_id)
+
+    by_key = {}
+    for r in src:
+        by_key.setdefault(key(r), []).append(r)
+
+    def same(a, z):
+        try:
+            return json.loads(z) == json.loads(a)
+        except (TypeError, ValueError):
+            return z == a
+
+    for r in back:
+        assert any(same(c.params, r.params) and same(c.payload, r.payload) for c in by_key[key(r)])
