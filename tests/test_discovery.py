@@ -200,3 +200,47 @@ def test_selection_on_landed_tables_equals_sequential_model(spark, tables_root):
         expected = sequential_model(matched, rules, avail, pinned_ids, kept)
         got = [r.product_id for r in t.selection.orderBy("pick_order").collect()]
         assert got == expected, scale
+
+
+def test_preview_on_landed_tables_equals_plain_counts(spark, tables_root):
+    import os
+
+    from pricelake.plans import jobs
+
+    base = os.path.join(tables_root, "sf0.01")
+    t = jobs.Tables(spark, base)
+    selection = [(r.product_id, r.search) for r in t.selection.collect()]
+    matched = [(r.rule_name, r.rank, r.name, r.matched) for r in t.matched.collect()]
+    sellers = {r.product_id: r.sellers for r in t.table("availability").collect()}
+    expected = {}
+    for pid, search in selection:
+        kept, total, rejected, names = expected.get(search, (0, 0, 0, []))
+        expected[search] = (kept + 1, total + (sellers.get(pid) or 0), rejected, names)
+    for rule in {m[0] for m in matched if not m[3]}:
+        rows = sorted((rank, name) for r, rank, name, ok in matched if r == rule and not ok)
+        kept, total, _, _ = expected.get(rule, (0, 0, 0, []))
+        expected[rule] = (kept, total, len(rows), [n for _, n in rows[:15]])
+    got = {r.search: (r.kept, r.sellers, r.rejected, list(r.rejected_names))
+           for r in discovery.discovery_preview(t.selection, t.matched, t.table("availability")).collect()}
+    assert got == expected
+
+
+def test_refresh_replaces_registry_only_when_due(spark, tables_root, tmp_path):
+    import os
+
+    from pricelake.plans import jobs, refresh
+
+    base = os.path.join(tables_root, "sf0.01")
+    t = jobs.Tables(spark, base)
+    pins = t.table("watch_pins")
+    now = dt.datetime(2026, 4, 1, tzinfo=UTC)
+    fresh = spark.createDataFrame([("MLA1", "n", None, "g", now - dt.timedelta(days=1), "fp")], TRACKED_PRODUCTS)
+    kept = refresh.refresh_tracked_products(t.bronze, t.rules, pins, t.table("availability"), fresh, "fp", now,
+                                            str(tmp_path / "r1"))
+    assert [r.product_id for r in kept.collect()] == ["MLA1"] and not (tmp_path / "r1").exists()
+    written = refresh.refresh_tracked_products(t.bronze, t.rules, pins, t.table("availability"), fresh, "new-fp", now,
+                                               str(tmp_path / "r2"))
+    rows = written.collect()
+    chosen = {r.product_id: r.search for r in t.selection.collect()}
+    assert {r.product_id: r.search for r in rows} == chosen
+    assert {(r.refreshed_at.replace(tzinfo=None), r.watchlist_fingerprint) for r in rows} == {(now.replace(tzinfo=None), "new-fp")}
