@@ -103,3 +103,22 @@ def test_top_states_and_headlines(spark):
     h = reports.index_headline(idx).first()
     assert (h.latest_date, h.price_index, h.variation, h.first_date) == (dt.date(2026, 3, 2), 97.5, -2.5, dt.date(2026, 3, 1))
     assert reports.index_headline(idx.limit(0)).count() == 0
+
+
+def test_heatmap_on_landed_tables_equals_the_grid(spark, tables_root):
+    import os
+
+    from pricelake.plans import jobs
+
+    t = jobs.Tables(spark, os.path.join(tables_root, "sf0.01"))
+    grid = t.grid.collect()
+    matrix = reports.change_heatmap(t.grid, days=30)
+    days = matrix.columns[3:]
+    last = max(r.snapshot_date for r in grid)
+    assert days == [(last - dt.timedelta(days=29 - i)).isoformat() for i in range(30)]
+    cells = {(r.product_id, r.snapshot_date.isoformat()): r.min_price_change_pct for r in grid}
+    rows = matrix.collect()
+    assert sorted(r.product_id for r in rows) == sorted({r.product_id for r in grid})
+    for r in rows:
+        for day in days:
+            assert r[day] == cells.get((r.product_id, day)), (r.product_id, day)
