@@ -122,3 +122,37 @@ def test_heatmap_on_landed_tables_equals_the_grid(spark, tables_root):
     for r in rows:
         for day in days:
             assert r[day] == cells.get((r.product_id, day)), (r.product_id, day)
+
+
+def test_listing_report_on_landed_tables_follows_the_rules(spark, tables_root):
+    import os
+    from decimal import ROUND_HALF_EVEN
+
+    from pricelake.plans import jobs
+
+    def money(v):
+        if v is None:
+            return "—"
+        whole = abs(v).quantize(D("1"), rounding=ROUND_HALF_EVEN)
+        return ("-" if v < 0 else "") + "$ " + f"{int(whole):,}".replace(",", ".")
+
+    def percent(v):
+        if v is None:
+            return "—"
+        r = v.quantize(D("0.1"), rounding=ROUND_HALF_EVEN)
+        return "0,0 %" if r == 0 else f"{r} %".replace(".", ",")
+
+    base = os.path.join(tables_root, "sf0.01")
+    offers = jobs.product_listings(spark, base)
+    source = {r.item_id: r for r in offers.collect()}
+    report = reports.listing_report(offers).collect()
+    assert len(report) == len(source) > 0
+    labels = {"new": "Nuevo", "used": "Usado", "refurbished": "Reacondicionado"}
+    for r in report:
+        s = source[r.item_id]
+        assert r.price == money(s.price) and r.original_price == money(s.original_price)
+        assert r.discount == percent(s.discount_pct)
+        assert r.condition == (labels.get(s.condition, s.condition) if s.condition else "—")
+        assert r.location == (", ".join(p for p in (s.seller_city, s.seller_state) if p) or "—")
+        assert r.link == f"https://articulo.mercadolibre.com.ar/{s.item_id[:3]}-{s.item_id[3:]}"
+        assert (r.free_shipping, r.full, r.official_store) == (bool(s.free_shipping), bool(s.is_full), bool(s.is_official_store))
