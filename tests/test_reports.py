@@ -156,3 +156,24 @@ def test_listing_report_on_landed_tables_follows_the_rules(spark, tables_root):
         assert r.location == (", ".join(p for p in (s.seller_city, s.seller_state) if p) or "—")
         assert r.link == f"https://articulo.mercadolibre.com.ar/{s.item_id[:3]}-{s.item_id[3:]}"
         assert (r.free_shipping, r.full, r.official_store) == (bool(s.free_shipping), bool(s.is_full), bool(s.is_official_store))
+
+
+def test_quality_report_counts_equal_the_standalone_checks(spark, tables_root):
+    import os
+
+    from pricelake.plans import jobs
+
+    base = os.path.join(tables_root, "odd")
+    tables = jobs.warehouse_tables(spark, base)
+    report = {r.check_name: r.failures for r in quality.quality_report(tables).collect()}
+    lst = tables["stg_listing_prices"]
+    assert report["not_null:stg_listing_prices.price"] == quality.check_not_null(lst, "price").count()
+    assert report["not_null:stg_listing_prices.seller_id"] == quality.check_not_null(lst, "seller_id").count()
+    assert report["positive:stg_listing_prices.price"] == quality.check_positive(lst, "price").count()
+    assert report["unique:stg_listing_prices.listing_day_id"] == quality.check_unique(lst, "listing_day_id").count()
+    assert report["accepted_values:stg_listing_prices.currency_id"] == quality.check_accepted_values(
+        lst, "currency_id", list(quality.CURRENCY_VALUES)).count()
+    assert report["relationships:fct_listing_daily.seller_id"] == quality.check_relationships(
+        tables["fct_listing_daily"], "seller_id", tables["dim_seller"], "seller_id").count()
+    assert report["unique:api_responses.id"] == quality.check_unique(tables["api_responses"], "id").count()
+    assert report["scd_coverage:scd_listing_prices"] == quality.check_scd_coverage(lst, tables["scd_listing_prices"]).count()
