@@ -202,3 +202,17 @@ def test_landing_and_export_round_trip_the_odd_tables(spark, tables_root, tmp_pa
 
     for r in back:
         assert any(same(c.params, r.params) and same(c.payload, r.payload) for c in by_key[key(r)])
+
+
+def test_warehouse_on_landed_tables_skips_what_failed_listings_feed(spark, tables_root, tmp_path):
+    import os
+
+    from pricelake.plans import jobs
+
+    t = jobs.Tables(spark, os.path.join(tables_root, "sf0.01"))
+    out = {r.table_name: r for r in build_warehouse(spark, t.bronze, t.tracked, str(tmp_path / "wh")).collect()}
+    listings = out["stg_listing_prices"]
+    assert listings.passed is False and listings.error_failures > 0
+    assert listings.row_count == silver.stg_listing_prices(t.bronze).count()
+    assert set(out) == {"stg_listing_prices", "stg_products", "dim_product"}
+    assert out["stg_products"].passed and out["dim_product"].passed
