@@ -8,41 +8,41 @@ from pyspark.sql import functions as F
 from pricelake.session import materialize
 
 
+def _running_counts(values: DataFrame, partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Distinct values ``_v`` with their counts ``_c``, range-partitioned (``_p``) with running
+    counts ``_cum``, and each partition's total ``_t`` with the total ``_off`` of those before.
+
+    Partition ids and counts are written once, so both results come from the same
+    partitioning even though range bounds are sampled. The second has one row per partition.
+    """
+    n = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    running = Window.partitionBy("_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = values.repartitionByRange(n, "_v").withColumn("_p", F.spark_partition_id())
+    fixed = materialize(ranged.withColumn("_cum", F.sum("_c").over(running)), "running-counts")
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    totals = fixed.groupBy("_p").agg(F.sum("_c").alias("_t"))
+    return fixed, totals.select("_p", "_t", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+
+
 def global_rank(df: DataFrame, order: Column, name: str, partitions: int | None = None) -> DataFrame:
     """Add SQL ``RANK()`` over the whole DataFrame by ``order`` ascending, nulls last.
 
-    An unpartitioned window would sort every row in a single task. Instead the rows are
-    range-partitioned on the key (equal keys land in the same partition) and ranked inside
-    each partition; each rank is then shifted by the row count of all earlier partitions.
-    Partition ids and local ranks are written once to the checkpoint folder before they
-    are counted, so the counts and the ranks come from the same partitioning even though
-    range bounds are sampled. The offsets table has one row per partition, so
-    broadcasting it is bounded by the partition count.
+    An unpartitioned window would sort every row in a single task, and a range partition all
+    rows of a frequent value. Instead the distinct values are counted map-side, ranked by
+    the counts of smaller values, and joined back; adaptive execution splits that join where
+    many rows tie.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col("_rank_key").asc_nulls_last()
-    ranged = (
-        df.withColumn("_rank_key", order)
-        .repartitionByRange(n, key)
-        .withColumn("_rank_part", F.spark_partition_id())
-    )
-    local = ranged.withColumn(
-        "_rank_local", F.rank().over(Window.partitionBy("_rank_part").orderBy(key))
-    )
-    fixed = materialize(local, "rank")
-    counts = fixed.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
-    offsets = counts.select(
-        "_rank_part",
-        F.coalesce(
-            F.sum("_rank_n").over(Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_rank_offset"),
+    keyed = materialize(df.withColumn("_rank_key", order), "rank")
+    values = keyed.filter("_rank_key is not null").groupBy(F.col("_rank_key").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    fixed, offsets = _running_counts(values, partitions)
+    ranks = fixed.join(F.broadcast(offsets), "_p").select(
+        F.col("_v").alias("_rank_key"), (F.col("_off") + F.col("_cum") - F.col("_c") + 1).alias("_rank")
     )
+    nulls_from = offsets.select(F.coalesce(F.sum("_t"), F.lit(0)) + 1).scalar()
     return (
-        fixed.join(F.broadcast(offsets), "_rank_part")
-        .withColumn(name, (F.col("_rank_offset") + F.col("_rank_local")).cast("int"))
-        .drop("_rank_key", "_rank_part", "_rank_local", "_rank_offset")
+        keyed.join(ranks, "_rank_key", "left")
+        .withColumn(name, F.coalesce("_rank", nulls_from).cast("int"))
+        .drop("_rank_key", "_rank")
     )
 
 
@@ -55,22 +55,11 @@ def exact_median(df: DataFrame, column: str, partitions: int | None = None) -> C
     each partition plus the totals of earlier partitions, and the one or two middle
     positions are picked.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    ranged = values.repartitionByRange(n_parts, "_v").withColumn("_p", F.spark_partition_id())
-    running = Window.partitionBy("_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fixed = materialize(ranged.withColumn("_cum", F.sum("_c").over(running)), "median")
-    totals = fixed.groupBy("_p").agg(F.sum("_c").alias("_t"))
-    offsets = totals.select(
-        "_p",
-        F.coalesce(
-            F.sum("_t").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    n = totals.select(F.sum("_t")).scalar()
+    fixed, offsets = _running_counts(values, partitions)
+    n = offsets.select(F.sum("_t")).scalar()
     low_k, high_k = F.floor((n + 1) / 2), F.floor(n / 2) + 1
     placed = fixed.join(F.broadcast(offsets), "_p").select(
         "_v", (F.col("_off") + F.col("_cum") - F.col("_c") + 1).alias("_first"), (F.col("_off") + F.col("_cum")).alias("_last")

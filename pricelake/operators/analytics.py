@@ -315,7 +315,7 @@ def drop_followers(listing_facts: DataFrame, changes: DataFrame) -> DataFrame:
     Competitor cuts are counted as all cuts of the product that day minus the seller's own,
     so sellers are never paired with each other; following is an equi-join on the next day.
     """
-    cuts = changes.filter((F.col("change_pct") < 0) & F.col("seller_id").isNotNull()).select(
+    cuts = changes.filter((F.col("change_amount") < 0) & F.col("seller_id").isNotNull()).select(
         "product_id", "seller_id", F.col("change_date").alias("snapshot_date")
     )
     all_cuts = cuts.groupBy("product_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_all"))

@@ -189,7 +189,6 @@ def select_tracked_products(
     bronze: DataFrame,
     rules: DataFrame,
     refs: DataFrame,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """Choose the products to track: pins first, then each rule in priority order greedily
     takes up to its quota of unclaimed matches that have sellers.
@@ -222,10 +221,9 @@ def select_tracked_products(
         )
     )
     cands = materialize(cands, "discovery-candidates")
-    passes = max_passes or (rules.count() + 1)
     claims = spark.createDataFrame([], "product_id string, priority bigint")
     walk = None
-    for _ in range(passes):
+    while True:
         walk = materialize(_rule_walk(cands, claims), "discovery-walk")
         new_claims = walk.select("product_id", "priority")
         changed = new_claims.exceptAll(claims).count() + claims.exceptAll(new_claims).count()

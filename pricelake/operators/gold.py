@@ -165,12 +165,12 @@ def last_day(df: DataFrame, column: str = "snapshot_date") -> Column:
     return df.select(F.max(column)).scalar()
 
 
-def mart_weekly_movers(daily: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
+def weekly_changes(daily: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
     """Products seen on the last day: cheapest price now against about ``days`` days earlier.
 
     The base is the product's latest day at least ``days`` before the last day, else its
-    first day (so a product first seen on the last day compares with itself). drop_rank
-    ranks the unrounded ratio ascending with gaps after ties; 1 is the largest fall.
+    first day (so a product first seen on the last day compares with itself). ``ratio`` is
+    the unrounded relative change.
     """
     as_of = last_day(daily)
     cutoff = F.date_sub(as_of, days)
@@ -196,11 +196,10 @@ def mart_weekly_movers(daily: DataFrame, products: DataFrame, days: int = 7) ->
         F.datediff("as_of_date", "base_date").cast("int").alias("days_compared"),
         (F.col("current_price") - F.col("base_price")).cast(MONEY).alias("change_amount"),
         pct(F.col("current_price"), F.col("base_price")).alias("change_pct"),
-        F.try_divide(F.col("current_price") - F.col("base_price"), F.col("base_price")).alias("_ratio"),
+        F.try_divide(F.col("current_price") - F.col("base_price"), F.col("base_price")).alias("ratio"),
     )
-    ranked = global_rank(movers, F.col("_ratio"), "drop_rank")
     names = products.select("product_id", "name", "display_name", "search")
-    return ranked.join(names, "product_id", "left").select(
+    return movers.join(names, "product_id", "left").select(
         "product_id",
         "name",
         "display_name",
@@ -213,5 +212,11 @@ def mart_weekly_movers(daily: DataFrame, products: DataFrame, days: int = 7) ->
         "change_amount",
         "change_pct",
         "sellers",
-        "drop_rank",
+        "ratio",
     )
+
+
+def mart_weekly_movers(daily: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
+    """Weekly changes with ``drop_rank``: the ratio's rank ascending, with gaps after ties; 1 is
+    the largest fall."""
+    return global_rank(weekly_changes(daily, products, days), F.col("ratio"), "drop_rank").drop("ratio")

@@ -237,3 +237,17 @@ def listing_report(listings: DataFrame, base_url: str = formats.LISTING_BASE_URL
         formats.location_text(F.col("seller_city"), F.col("seller_state")).alias("location"),
         formats.listing_link(F.col("item_id"), base_url).alias("link"),
     )
+
+
+def price_change_report(recent: DataFrame, base_url: str = formats.LISTING_BASE_URL) -> DataFrame:
+    """Export table of recent price changes, formatted for people: day, product, price before
+    and now, difference, change and a link to the offer. Missing text is an em dash."""
+    return recent.select(
+        "change_date",
+        F.coalesce("product_name", F.lit(formats.MISSING)).alias("product"),
+        formats.money_text(F.col("previous_price")).alias("before"),
+        formats.money_text(F.col("new_price")).alias("now"),
+        formats.money_text(F.col("change_amount")).alias("difference"),
+        formats.percent_text(F.col("change_pct")).alias("change"),
+        formats.listing_link(F.col("item_id"), base_url).alias("link"),
+    )

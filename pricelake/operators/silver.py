@@ -153,8 +153,14 @@ def stg_products(bronze: DataFrame) -> DataFrame:
 
     Filtering to 200 comes before ranking, so a later 404 leaves the last good detail.
     """
-    details = detail_responses(bronze).select("id", "product_id", "fetched_at", "payload")
-    latest = latest_per_key(details, ["product_id"], latest_first())
+    good = bronze.filter((F.col("endpoint") == DETAIL) & (F.col("status") == 200))
+    good = good.select("id", "product_id", "endpoint", "status", "fetched_at", "payload")
+    newest = latest_per_key(good, ["product_id"], latest_first()).withColumn("_bad", quarantine_reason().isNotNull())
+    # Older bodies are parsed only for the few products whose latest one cannot be read.
+    unread = newest.filter("_bad").select(F.col("product_id").alias("_product"))
+    again = good.join(unread, F.col("product_id").eqNullSafe(F.col("_product")), "left_semi")
+    older = latest_per_key(again.filter(quarantine_reason().isNull()), ["product_id"], latest_first())
+    latest = newest.filter(~F.col("_bad")).drop("_bad").unionByName(older)
     v = parsed_payload("payload")
     parsed = latest.select(
         "product_id",
@@ -174,7 +180,3 @@ def stg_products(bronze: DataFrame) -> DataFrame:
         *_attribute_columns(F.col("_attrs"), MAIN_ATTRIBUTES),
         F.col("fetched_at").alias("detail_fetched_at"),
     )
-
-
-def money(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast(MONEY)

@@ -61,11 +61,5 @@ def load_listings(spark: SparkSession, bronze: DataFrame, path: str, lookback_da
         r[0] for r in target.filter(F.col("snapshot_date") >= F.lit(cutoff)).select("snapshot_date").distinct().collect()
     }
     fresh = stg_listing_prices(bronze.filter(F.col("snapshot_date") >= F.lit(cutoff))).select(*LISTING_COLUMNS)
-    staged = fresh.cache()
-    try:
-        written = {r[0] for r in staged.select("snapshot_date").distinct().collect()}
-        partitions.overwrite_dates(staged, path)
-    finally:
-        staged.unpersist()
-    partitions.empty_dates(spark, path, LISTINGS, window_dates - written)
+    partitions.replace_dates(fresh, path, LISTINGS, window_dates)
     return read_listings(spark, path)

@@ -16,6 +16,7 @@ inside the session's checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from functools import cached_property
@@ -108,6 +109,10 @@ class Tables:
     def weekly(self) -> DataFrame:
         return gold.mart_weekly_movers(self.daily, self.dim_product, WEEK)
 
+    @cached_property
+    def weekly_changes(self) -> DataFrame:
+        return gold.weekly_changes(self.daily, self.dim_product, WEEK)
+
     @cached_property
     def runs(self) -> DataFrame:
         return runlog.fold_run_log(self.table("run_events"))
@@ -170,8 +175,10 @@ def stg_listing_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_attributes(spark: SparkSession, base: str) -> DataFrame:
-    """Main catalog attributes (brand, line, model, colour, memory, RAM) of every readable detail."""
-    return silver.catalog_attributes(silver.detail_responses(Tables(spark, base).bronze))
+    """Main catalog attributes (brand, line, model, colour, memory, RAM) of every
+    successful detail; a body that cannot be read has none of them."""
+    details = Tables(spark, base).bronze.filter((F.col("endpoint") == silver.DETAIL) & (F.col("status") == 200))
+    return silver.catalog_attributes(details)
 
 
 def stg_products(spark: SparkSession, base: str) -> DataFrame:
@@ -254,7 +261,7 @@ def overview(spark: SparkSession, base: str) -> DataFrame:
 
 def movers(spark: SparkSession, base: str) -> DataFrame:
     """Weekly movers for display, biggest fall first."""
-    return analytics.movers(Tables(spark, base).weekly)
+    return analytics.movers(Tables(spark, base).weekly_changes)
 
 
 def products_with_history(spark: SparkSession, base: str) -> DataFrame:
@@ -317,12 +324,12 @@ def sellers_by_state(spark: SparkSession, base: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
     """The five largest weekly falls and rises."""
-    return reports.top_movers(Tables(spark, base).weekly, 5)
+    return reports.top_movers(Tables(spark, base).weekly_changes, 5)
 
 
 def movers_summary(spark: SparkSession, base: str) -> DataFrame:
     """Products that changed price this week, and the longest comparison."""
-    return reports.movers_summary(Tables(spark, base).weekly)
+    return reports.movers_summary(Tables(spark, base).weekly_changes)
 
 
 def change_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -384,6 +391,11 @@ def listing_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.listing_report(product_listings(spark, base))
 
 
+def price_change_report(spark: SparkSession, base: str) -> DataFrame:
+    """Recent price changes formatted for export."""
+    return reports.price_change_report(Tables(spark, base).recent_changes)
+
+
 # ---- data quality -----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
@@ -412,10 +424,10 @@ def check_relationships(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_relationships(t.facts, "product_id", t.dim_product, "product_id")
 
 
-def check_freshness(spark: SparkSession, base: str) -> DataFrame:
-    """Age of the newest landing as of that landing."""
+def check_freshness(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
+    """Age of the newest landing at ``now``, by default as of that landing."""
     bronze = Tables(spark, base).bronze
-    return quality.check_freshness(bronze, bronze.select(F.max("loaded_at")).scalar())
+    return quality.check_freshness(bronze, now or bronze.select(F.max("loaded_at")).scalar())
 
 
 def check_scd_single_current(spark: SparkSession, base: str) -> DataFrame:
@@ -531,6 +543,7 @@ def refresh_tracked_products(spark: SparkSession, base: str) -> DataFrame:
     """A discovery over the latest search run when the registry is stale for the current
     watchlist, written as the new registry."""
     t = Tables(spark, base)
+    discovery.validate_rule_patterns(t.rules)
     pins = t.table("watch_pins")
     fingerprint = spark.range(1).select(discovery.watchlist_fingerprint(t.rules, pins)).first()[0]
     now = t.bronze.agg(F.max("loaded_at")).first()[0]

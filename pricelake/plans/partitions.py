@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -17,18 +17,23 @@ def _ddl(schema: T.StructType) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder has been written (it has a commit marker or data)."""
-    if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith(".") for n in os.listdir(path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    if not fs.exists(hadoop_path):
+        return False
+    return any(not f.getPath().getName().startswith(".") for f in fs.listStatus(hadoop_path))
+
+
+def by_date(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
+    """Bring rows of a date together before a partitioned write: adaptive execution splits
+    large dates and merges small ones, so a date gets a few files instead of one per task."""
+    return df.hint("rebalance", column)
 
 
 def overwrite_dates(df: DataFrame, path: str, column: str = "snapshot_date") -> None:
     """Write ``df`` partitioned by ``column``, replacing only the dates present in it."""
     (
-        df.write.mode("overwrite")
+        by_date(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -39,7 +44,7 @@ def replace_all(df: DataFrame, path: str, column: str = "snapshot_date") -> None
     """Rewrite the whole table at ``path`` partitioned by ``column``; dates absent from
     ``df`` disappear."""
     (
-        df.write.mode("overwrite")
+        by_date(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(column)
         .parquet(path)
@@ -73,3 +78,19 @@ def empty_dates(spark: SparkSession, path: str, schema: T.StructType, dates: Ite
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def replace_dates(df: DataFrame, path: str, schema: T.StructType, stored: Iterable[dt.date],
+                  column: str = "snapshot_date") -> None:
+    """Replace the dates of ``df`` in the table at ``path``, and empty those of the ``stored``
+    dates that ``df`` has no rows for. The rows are computed once: they are counted per
+    stored date while they are written."""
+    stored = sorted(set(stored))
+    if not stored:
+        overwrite_dates(df, path, column)
+        return
+    seen = Observation()
+    counted = df.observe(seen, *[F.count_if(F.col(column) == F.lit(d)).alias(d.isoformat()) for d in stored])
+    overwrite_dates(counted, path, column)
+    counts = seen.get
+    empty_dates(df.sparkSession, path, schema, [d for d in stored if not counts[d.isoformat()]], column)

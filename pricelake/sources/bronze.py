@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from pricelake.schemas import BRONZE
 from pricelake.session import LOCAL_TZ
 
-# A JSON NUL escape (backslash, u, 0000) and a raw NUL character: both are dropped on landing.
-NUL_PATTERN = r"\\u0000|\x00"
+# JSON NUL escapes, which many stores refuse, are dropped on landing. After an odd number of
+# backslashes the last one is itself escaped, so what follows is plain text and stays.
+NUL_PATTERN = r"(?<!\\)((?:\\\\)*)\\u0000"
 
 JSONL_COLUMNS = ["run_id", "endpoint", "path", "params", "status", "product_id", "fetched_at", "payload"]
 JSONL_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -34,7 +35,7 @@ def bronze_records(responses: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     cols = set(responses.columns)
     params = F.col("params") if "params" in cols else F.lit(None).cast("string")
     params = F.when(params.isNull() | (params == ""), F.lit("{}")).otherwise(params)
-    params = F.regexp_replace(params, NUL_PATTERN, "")
+    params = F.regexp_replace(params, NUL_PATTERN, "$1")
     rid = (
         F.col("id").cast("bigint")
         if "id" in cols
@@ -50,7 +51,7 @@ def bronze_records(responses: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         F.col("status").cast("smallint").alias("status"),
         F.col("product_id"),
         F.col("fetched_at"),
-        F.regexp_replace(F.col("payload"), NUL_PATTERN, "").alias("payload"),
+        F.regexp_replace(F.col("payload"), NUL_PATTERN, "$1").alias("payload"),
     )
 
 
@@ -63,19 +64,22 @@ def append_bronze(records: DataFrame, path: str, now: dt.datetime, tz: str = LOC
     """
     spark = records.sparkSession
     batch = bronze_records(records, tz).withColumn("loaded_at", F.lit(now).cast("timestamp"))
-    if batch.isEmpty():
+    dates = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+    if not dates:
         return spark.createDataFrame([], BRONZE)
     # Within each date, files are sorted by endpoint and product, so the min/max statistics
     # of Parquet row groups let readers of one endpoint or product skip the rest.
     (
         batch.select(*BRONZE.fieldNames())
+        .hint("rebalance", "snapshot_date")
         .sortWithinPartitions("snapshot_date", "endpoint", "product_id")
         .write.mode("append")
         .partitionBy("snapshot_date")
         .parquet(path)
     )
     stored = spark.read.schema(BRONZE).parquet(path)
-    return stored.filter(F.col("loaded_at") == F.lit(now).cast("timestamp")).select(*BRONZE.fieldNames())
+    own_dates = F.col("snapshot_date").isin(dates) | F.col("snapshot_date").isNull()
+    return stored.filter(own_dates).filter(F.col("loaded_at") == F.lit(now).cast("timestamp")).select(*BRONZE.fieldNames())
 
 
 def _as_json_value(text: F.Column) -> F.Column:
@@ -83,11 +87,27 @@ def _as_json_value(text: F.Column) -> F.Column:
     return F.coalesce(F.try_parse_json(text), text.cast("variant"))
 
 
+def _text_kind(text: F.Column) -> F.Column:
+    """What reading the value back as text would lose: ``text`` was not JSON, ``string`` was a
+    quoted JSON string, ``null`` was the JSON null; nothing for other JSON."""
+    value = F.try_parse_json(text)
+    return (
+        F.when(text.isNull(), F.lit(None))
+        .when(value.isNull(), F.lit("text"))
+        .when(F.is_variant_null(value), F.lit("null"))
+        .when(F.schema_of_variant(value) == "STRING", F.lit("string"))
+    )
+
+
+def _original_text(value: F.Column, kind: F.Column) -> F.Column:
+    return F.when(kind == "null", F.lit("null")).when(kind == "string", F.to_json(value.cast("variant"))).otherwise(value)
+
+
 def write_bronze_jsonl(bronze: DataFrame, path: str) -> None:
     """Write bronze rows as UTF-8 JSON Lines under ``snapshot_date=YYYY-MM-DD/`` folders.
 
-    params and payload are nested JSON values when they parse, else JSON strings; id and
-    loaded_at are left out.
+    params and payload are nested JSON values when they parse, else JSON strings;
+    params_kind and payload_kind tell text from JSON strings. id and loaded_at are left out.
     """
     out = bronze.select(
         F.col("snapshot_date"),
@@ -99,9 +119,11 @@ def write_bronze_jsonl(bronze: DataFrame, path: str) -> None:
         F.col("product_id"),
         F.col("fetched_at"),
         _as_json_value(F.col("payload")).alias("payload"),
+        _text_kind(F.col("params")).alias("params_kind"),
+        _text_kind(F.col("payload")).alias("payload_kind"),
     )
     (
-        out.write.mode("append")
+        out.hint("rebalance", "snapshot_date").write.mode("append")
         .option("timestampFormat", JSONL_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
         .partitionBy("snapshot_date")
@@ -119,6 +141,8 @@ JSONL_SCHEMA = T.StructType(
         T.StructField("product_id", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("payload", T.StringType()),
+        T.StructField("params_kind", T.StringType()),
+        T.StructField("payload_kind", T.StringType()),
         T.StructField("snapshot_date", T.DateType()),
     ]
 )
@@ -132,5 +156,6 @@ def read_bronze_jsonl(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .json(path)
     )
-    return df.select("run_id", "snapshot_date", "endpoint", "path", "params", "status",
-                     "product_id", "fetched_at", "payload")
+    texts = {c: _original_text(F.col(c), F.col(f"{c}_kind")) for c in ("params", "payload")}
+    return df.withColumns(texts).select("run_id", "snapshot_date", "endpoint", "path", "params", "status",
+                                        "product_id", "fetched_at", "payload")

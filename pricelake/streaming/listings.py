@@ -23,16 +23,12 @@ def rebuild_dates(spark: SparkSession, bronze_path: str, target_path: str, dates
     if not dates:
         return
     bronze = spark.read.schema(BRONZE).parquet(bronze_path).filter(F.col("snapshot_date").isin(dates))
-    fresh = stg_listing_prices(bronze).select(*LISTING_COLUMNS).cache()
-    try:
-        written = {r[0] for r in fresh.select("snapshot_date").distinct().collect()}
-        if written:
-            partitions.overwrite_dates(fresh, target_path)
-    finally:
-        fresh.unpersist()
-    emptied = set(dates) - written
-    if emptied and partitions.exists(spark, target_path):
-        partitions.empty_dates(spark, target_path, LISTINGS, emptied)
+    fresh = stg_listing_prices(bronze).select(*LISTING_COLUMNS)
+    stored = []
+    if partitions.exists(spark, target_path):
+        touched = read_listings(spark, target_path).filter(F.col("snapshot_date").isin(dates))
+        stored = [r[0] for r in touched.select("snapshot_date").distinct().collect()]
+    partitions.replace_dates(fresh, target_path, LISTINGS, stored)
 
 
 def stream_listing_load(spark: SparkSession, bronze_path: str, target_path: str, checkpoint_path: str,

@@ -74,45 +74,55 @@ def attr(id_, value):
     return {"id": id_, "name": id_.title(), "value_name": value}
 
 
-# --- end-to-end scenario: two products, four listings, three days -----------------------
+# --- end-to-end scenario: a drill, a lamp and a kettle, watched on three days of a week -----
+# The drill's first offer goes missing once and comes back cheaper; the lamp's second day is
+# withdrawn by a later 404; the kettle is first seen on the last day, a week after the first.
 
-P1, P2 = "MLA100", "MLA200"
-I1, I2, I3, I4 = "MLA11", "MLA12", "MLA13", "MLA14"
-DAY = {1: dt.date(2026, 1, 5), 2: dt.date(2026, 1, 6), 3: dt.date(2026, 1, 7)}
+DRILL, LAMP, KETTLE = "MLA7301", "MLA7302", "MLA7303"
+DRILL_A, DRILL_B, LAMP_A, KETTLE_A = "MLA93", "MLA94", "MLA95", "MLA96"
+MON, THU, NEXT_MON = dt.date(2026, 2, 2), dt.date(2026, 2, 5), dt.date(2026, 2, 9)
 
 
 def golden_bronze(spark: SparkSession) -> DataFrame:
-    d1, d2, d3 = ts(5), ts(6), ts(7)
-    d3b = ts(7, 16)
+    def on(day: int, hour: int = 14) -> dt.datetime:
+        return ts(day, hour, month=2)
+
+    def drill_b():
+        return listing(DRILL_B, 502, 84000, 105000, state="Santa Fe", city="Rosario", free=False, logistic="fulfillment", store=77)
+
     rows = [
-        detail_response(1, "run-1", P1, d1, "Apple iPhone 15 128 GB Negro",
-                        [attr("BRAND", "Apple"), attr("MODEL", "iPhone 15")]),
-        detail_response(2, "run-1", P2, d1, "Samsung Galaxy S24 , Negro Onyx, 8gb_256gb",
-                        [attr("BRAND", "Samsung"), attr("MODEL", "S24")]),
-        search_response(3, "run-1", d1, "iphone 15", 0, []),
-        items_response(4, "run-1", P1, d1, [listing(I1, 10, 1000), listing(I2, 11, 1100, 1200)]),
-        items_response(5, "run-1", P2, d1, [listing(I4, 13, 2000, state="Córdoba")]),
-        items_response(6, "run-2", P1, d2, [listing(I1, 10, 950), listing(I2, 11, 1100, 1200), listing(I3, 12, 1050)]),
-        items_response(7, "run-2", P2, d2, status=404),
-        items_response(8, "run-3a", P1, d3, [listing(I1, 10, 900), listing(I3, 12, 1050)]),
-        items_response(9, "run-3b", P1, d3b, [listing(I1, 10, 950), listing(I3, 12, 1050)]),
-        items_response(10, "run-3b", P2, d3b, [listing(I4, 13, 2000, state="Córdoba")]),
+        detail_response(21, "mon", DRILL, on(2), "Taladro_Percutor , 13mm  650w", [attr("BRAND", "Torno"), attr("MODEL", "TP-650")], domain="MLA-DRILLS"),
+        detail_response(22, "mon", LAMP, on(2), "Lámpara de pie", [attr("BRAND", "Lumen")], domain="MLA-LAMPS"),
+        items_response(23, "mon", DRILL, on(2), [listing(DRILL_A, 501, 80000), drill_b()]),
+        items_response(24, "mon", LAMP, on(2), [listing(LAMP_A, 501, 15000)]),
+        items_response(25, "thu", DRILL, on(5), [drill_b()]),
+        items_response(26, "thu", LAMP, on(5), [listing(LAMP_A, 501, 14000)]),
+        items_response(27, "thu-again", LAMP, on(5, 20), status=404),
+        items_response(28, "next", DRILL, on(9), [listing(DRILL_A, 501, 72000), drill_b()]),
+        items_response(29, "next", LAMP, on(9), [listing(LAMP_A, 501, 18000)]),
+        items_response(30, "next", KETTLE, on(9), [listing(KETTLE_A, 503, 30000, state="Salta", city="Salta", condition="used")]),
+        detail_response(31, "next", KETTLE, on(9), "Pava eléctrica", [], domain=None),
     ]
     return bronze(spark, rows)
 
 
 def golden_tracked(spark: SparkSession) -> DataFrame:
-    rows = [(P1, "Apple iPhone 15 128 GB Negro", "MLA-CELLPHONES", "iphone-15", ts(5, 14), "abcdef0123456789"),
-            (P2, "Samsung Galaxy S24", "MLA-CELLPHONES", "samsung-galaxy-s24", ts(5, 14), "abcdef0123456789")]
+    at = ts(2, 12, month=2)
+    rows = [(DRILL, "Taladro", "MLA-DRILLS", "tools", at, "0011223344556677"),
+            (LAMP, "Lámpara", "MLA-LAMPS", "home", at, "0011223344556677")]
     return spark.createDataFrame(rows, TRACKED_PRODUCTS)
 
 
 def golden_run_events(spark: SparkSession) -> DataFrame:
+    """Three runs: one done in 40 s, one started at 01:00 UTC (the evening before, locally)
+    that failed after 20 s, and one that never finished."""
+    first, night, last = ts(9, 14, month=2), ts(10, 1, month=2), ts(10, 14, month=2)
     rows = [
-        ("run-1", "start", ts(5, 15), "running", None, None, None, None, None, None, None, "schedule"),
-        ("run-1", "finish", ts(5, 15) + dt.timedelta(seconds=90), "success", False, 2, 2, 0, 3, None, None, "schedule"),
-        ("run-2", "start", ts(6, 15), "running", None, None, None, None, None, None, None, "schedule"),
-        ("run-2", "finish", ts(6, 15) + dt.timedelta(seconds=5), "failed", False, 2, 1, 1, 3, None, "boom", "schedule"),
+        ("next", "start", first, "running", None, None, None, None, None, None, None, "schedule"),
+        ("next", "finish", first + dt.timedelta(seconds=40), "success", True, 3, 3, 0, 4, None, None, "schedule"),
+        ("night", "start", night, "running", None, None, None, None, None, None, None, "manual"),
+        ("night", "finish", night + dt.timedelta(seconds=20), "failed", False, 3, 0, 3, 0, None, "no answer", "manual"),
+        ("open", "start", last, "running", None, None, None, None, None, None, None, "watch"),
     ]
     return spark.createDataFrame(rows, RUN_EVENTS)
 

@@ -1,12 +1,14 @@
-"""End-to-end scenario: two products, four listings, three days, with hand-worked results."""
+"""End-to-end scenario: three products over a week, with hand-worked results of every table and
+dashboard query built on them."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
-from pricelake.operators import analytics, gold, history, reports, runlog, silver
-from tests.builders import DAY, I1, I2, I3, I4, P1, P2, golden_bronze, golden_run_events, golden_tracked
+from pricelake.operators import analytics, gold, history, quality, reports, runlog, silver
+from tests.builders import (DRILL, DRILL_A, DRILL_B, KETTLE, KETTLE_A, LAMP, LAMP_A, MON, NEXT_MON, THU, golden_bronze,
+                            golden_run_events, golden_tracked)
 
 D = Decimal
 
@@ -15,110 +17,118 @@ D = Decimal
 def w(spark):
     b = golden_bronze(spark)
     listings = silver.stg_listing_prices(b).cache()
-    products = silver.stg_products(b)
-    dim_p = gold.dim_product(products, golden_tracked(spark)).cache()
+    dim_p = gold.dim_product(silver.stg_products(b), golden_tracked(spark)).cache()
     daily = gold.fct_product_daily(listings).cache()
     scd = history.scd_listing_prices(listings).cache()
-    changes = gold.fct_price_changes(scd)
-    weekly = gold.mart_weekly_movers(daily, dim_p)
-    facts = gold.fct_listing_daily(listings)
-    sellers = gold.dim_seller(listings)
-    runs = runlog.fold_run_log(golden_run_events(spark))
-    return dict(listings=listings, dim_p=dim_p, daily=daily, scd=scd, changes=changes, weekly=weekly,
-                facts=facts, sellers=sellers, runs=runs)
+    changes = gold.fct_price_changes(scd).cache()
+    return dict(listings=listings, dim_p=dim_p, daily=daily, scd=scd, changes=changes,
+                weekly=gold.mart_weekly_movers(daily, dim_p), facts=gold.fct_listing_daily(listings).cache(),
+                sellers=gold.dim_seller(listings).cache(), runs=runlog.fold_run_log(golden_run_events(spark)),
+                recent=analytics.recent_price_changes(changes, dim_p, daily).cache())
 
 
-def test_listings(w):
-    rows = w["listings"].collect()
-    assert len(rows) == 9
-    day3_i1 = [r for r in rows if r.item_id == I1 and r.snapshot_date == DAY[3]]
-    assert [r.price for r in day3_i1] == [D("950.00")]
+def test_late_404_withdraws_the_day(w):
+    got = {(r.snapshot_date, r.item_id): r.price for r in w["listings"].collect()}
+    assert got == {(MON, DRILL_A): 80000, (MON, DRILL_B): 84000, (MON, LAMP_A): 15000, (THU, DRILL_B): 84000,
+                   (NEXT_MON, DRILL_A): 72000, (NEXT_MON, DRILL_B): 84000, (NEXT_MON, LAMP_A): 18000, (NEXT_MON, KETTLE_A): 30000}
 
 
-def test_scd(w):
-    got = {(r.item_id, r.version_n): (r.price, r.valid_from, r.valid_to, r.is_current, r.last_seen_date, r.days_observed)
-           for r in w["scd"].collect()}
+def test_history_closes_on_absence_and_reopens(w):
+    got = {(r.item_id, r.version_n): (r.price, r.valid_from, r.valid_to, r.is_current, r.days_observed) for r in w["scd"].collect()}
     assert got == {
-        (I1, 1): (D("1000.00"), DAY[1], DAY[2], False, DAY[1], 1),
-        (I1, 2): (D("950.00"), DAY[2], None, True, DAY[3], 2),
-        (I2, 1): (D("1100.00"), DAY[1], DAY[3], False, DAY[2], 2),
-        (I3, 1): (D("1050.00"), DAY[2], None, True, DAY[3], 2),
-        (I4, 1): (D("2000.00"), DAY[1], None, True, DAY[3], 2),
+        (DRILL_A, 1): (80000, MON, THU, False, 1), (DRILL_A, 2): (72000, NEXT_MON, None, True, 1),
+        (DRILL_B, 1): (84000, MON, None, True, 3),
+        (LAMP_A, 1): (15000, MON, NEXT_MON, False, 1), (LAMP_A, 2): (18000, NEXT_MON, None, True, 1),
+        (KETTLE_A, 1): (30000, NEXT_MON, None, True, 1),
     }
 
 
-def test_discount(w):
-    row = w["facts"].filter(f"item_id = '{I2}' and snapshot_date = date'2026-01-05'").first()
-    assert row.discount_pct == D("8.33")
+def test_history_checks_find_planted_faults(w):
+    scd = w["scd"]
+    for check in (quality.check_scd_single_current, quality.check_scd_no_overlap):
+        assert check(scd).count() == 0
+    assert quality.check_scd_coverage(w["listings"], scd).count() == 0
+    twice = scd.unionByName(scd.filter(f"item_id = '{DRILL_B}'").replace({1: 2}, subset=["version_n"]))
+    assert quality.check_scd_single_current(twice).count() == 1
+    assert quality.check_scd_no_overlap(twice).count() >= 1
+    assert quality.check_scd_coverage(w["listings"], scd.filter(f"item_id <> '{KETTLE_A}'")).count() == 1
+    assert quality.check_relationships(w["facts"], "product_id", w["dim_p"].filter(f"product_id <> '{LAMP}'"), "product_id").count() == 2
 
 
 def test_daily_facts(w):
     got = {(r.product_id, r.snapshot_date): (r.sellers, r.min_price, r.median_price, r.max_price, r.second_min_price,
-                                             r.price_gap_pct, r.prev_min_price, r.min_price_change_pct)
-           for r in w["daily"].collect()}
+                                             r.price_gap_pct, r.prev_min_price, r.min_price_change_pct) for r in w["daily"].collect()}
     assert got == {
-        (P1, DAY[1]): (2, D("1000.00"), D("1050.00"), D("1100.00"), D("1100.00"), D("10.00"), None, None),
-        (P1, DAY[2]): (3, D("950.00"), D("1050.00"), D("1100.00"), D("1050.00"), D("10.53"), D("1000.00"), D("-5.00")),
-        (P1, DAY[3]): (2, D("950.00"), D("1000.00"), D("1050.00"), D("1050.00"), D("10.53"), D("950.00"), D("0.00")),
-        (P2, DAY[1]): (1, D("2000.00"), D("2000.00"), D("2000.00"), None, None, None, None),
-        (P2, DAY[3]): (1, D("2000.00"), D("2000.00"), D("2000.00"), None, None, D("2000.00"), D("0.00")),
+        (DRILL, MON): (2, 80000, 82000, 84000, 84000, D("5.00"), None, None),
+        (DRILL, THU): (1, 84000, 84000, 84000, None, None, 80000, D("5.00")),
+        (DRILL, NEXT_MON): (2, 72000, 78000, 84000, 84000, D("16.67"), 84000, D("-14.29")),
+        (LAMP, MON): (1, 15000, 15000, 15000, None, None, None, None),
+        (LAMP, NEXT_MON): (1, 18000, 18000, 18000, None, None, 15000, D("20.00")),
+        (KETTLE, NEXT_MON): (1, 30000, 30000, 30000, None, None, None, None),
     }
 
 
-def test_weekly_mover(w):
-    p1 = w["weekly"].filter(f"product_id = '{P1}'").first()
-    assert (p1.change_pct, p1.days_compared, p1.drop_rank) == (D("-5.00"), 2, 1)
+def test_weekly_movers_compare_with_a_week_earlier(w):
+    got = {r.product_id: (r.base_price, r.current_price, r.days_compared, r.change_pct, r.drop_rank) for r in w["weekly"].collect()}
+    assert got == {DRILL: (80000, 72000, 7, D("-10.00"), 1), KETTLE: (30000, 30000, 0, D("0.00"), 2), LAMP: (15000, 18000, 7, D("20.00"), 3)}
+    changes = gold.weekly_changes(w["daily"], w["dim_p"])
+    assert [r.product_id for r in analytics.movers(changes).collect()] == [DRILL, KETTLE, LAMP]
+    assert [(r.direction, r.position, r.product_id) for r in reports.top_movers(changes).collect()] == [("drop", 1, DRILL), ("rise", 1, LAMP)]
+    s = reports.movers_summary(changes).first()
+    assert (s.changed, s.unchanged, s.max_days_compared, s.full_week) == (2, 1, 7, True)
 
 
-def test_product_dimension(w):
-    p2 = w["dim_p"].filter(f"product_id = '{P2}'").first()
-    assert p2.display_name == "Samsung Galaxy S24, Negro Onyx, 8 GB 256 GB"
-    assert (p2.brand, p2.model, p2.search, p2.is_tracked) == ("Samsung", "S24", "samsung-galaxy-s24", True)
+def test_dimensions(w):
+    got = {r.product_id: (r.display_name, r.brand, r.model, r.search, r.is_tracked) for r in w["dim_p"].collect()}
+    assert got == {DRILL: ("Taladro Percutor, 13mm 650w", "Torno", "TP-650", "tools", True),
+                   LAMP: ("Lámpara de pie", "Lumen", None, "home", True), KETTLE: ("Pava eléctrica", None, None, None, False)}
+    sellers = {r.seller_id: (r.seller_state, r.seller_city) for r in w["sellers"].collect()}
+    assert sellers == {501: ("Mendoza", "Capital"), 502: ("Santa Fe", "Rosario"), 503: ("Salta", "Salta")}
 
 
-def test_price_changes(w):
-    rows = w["changes"].collect()
-    assert [(r.change_date, r.item_id, r.previous_price, r.new_price, r.change_pct) for r in rows] == [
-        (DAY[2], I1, D("1000.00"), D("950.00"), D("-5.00"))
-    ]
-
-
-def test_query_row_counts(w):
-    counts = {
-        "overview": analytics.overview(w["facts"], w["daily"]),
-        "movers": analytics.movers(w["weekly"]),
-        "products_with_history": analytics.products_with_history(w["dim_p"], w["daily"]),
-        "product_history": analytics.product_history(w["daily"], P1),
-        "product_listings": analytics.product_listings(w["facts"], w["sellers"], P1),
-        "recent_price_changes": analytics.recent_price_changes(w["changes"], w["dim_p"], w["daily"]),
-        "recent_runs": analytics.recent_runs(w["runs"]),
-        "price_index": analytics.price_index(w["daily"]),
-        "daily_grid": analytics.daily_grid(w["daily"], w["dim_p"]),
-        "market_mix": analytics.market_mix(w["facts"], w["sellers"]),
-        "changes_summary": analytics.changes_summary(w["changes"], w["daily"]),
-    }
-    got = {k: v.count() for k, v in counts.items()}
-    assert got == {"overview": 1, "movers": 2, "products_with_history": 2, "product_history": 3,
-                   "product_listings": 2, "recent_price_changes": 1, "recent_runs": 2, "price_index": 3,
-                   "daily_grid": 5, "market_mix": 1, "changes_summary": 1}
+def test_price_changes_and_their_reports(w):
+    got = [(r.change_date, r.item_id, r.product_name, r.search, r.previous_price, r.new_price, r.change_pct) for r in w["recent"].collect()]
+    assert got == [(NEXT_MON, DRILL_A, "Taladro Percutor, 13mm 650w", "tools", 80000, 72000, D("-10.00")),
+                   (NEXT_MON, LAMP_A, "Lámpara de pie", "home", 15000, 18000, D("20.00"))]
+    s = analytics.changes_summary(w["changes"], w["daily"]).first()
+    assert (s.drops, s.rises) == (1, 1)
+    both, tools = (reports.change_stats(w["recent"], g).first() for g in (["tools", "home"], ["tools"]))
+    assert tuple(both) == (1, 1, 5.0) and tuple(tools) == (1, 0, -10.0)
+    per_day = {(r.change_date, r.direction): r.changes for r in reports.changes_per_day(w["recent"], ["tools", "home"]).collect()}
+    assert per_day == {(NEXT_MON, "drop"): 1, (NEXT_MON, "rise"): 1}
+    first = reports.price_change_report(w["recent"], "https://shop.test").first()
+    assert tuple(first) == (NEXT_MON, "Taladro Percutor, 13mm 650w", "$ 80.000", "$ 72.000", "-$ 8.000", "-10,0 %", "https://shop.test/MLA-93")
 
 
-def test_derived_figures(w):
+def test_dashboard_queries(w):
     o = analytics.overview(w["facts"], w["daily"]).first()
-    assert (o.as_of_date, o.days_of_history, o.products, o.listings, o.sellers) == (DAY[3], 3, 2, 3, 3)
-    idx = [(r.price_index, r.products) for r in analytics.price_index(w["daily"]).orderBy("snapshot_date").collect()]
-    assert idx == [(100.0, 2), (95.0, 1), (97.5, 2)]
+    assert (o.as_of_date, o.days_of_history, o.products, o.listings, o.sellers) == (NEXT_MON, 3, 3, 4, 3)
+    picker = analytics.products_with_history(w["dim_p"], w["daily"]).collect()
+    assert [(r.product_id, r.search) for r in picker] == [(LAMP, "home"), (KETTLE, "otros"), (DRILL, "tools")]
+    assert [r.snapshot_date for r in analytics.product_history(w["daily"], DRILL).orderBy("snapshot_date").collect()] == [MON, THU, NEXT_MON]
+    offers = analytics.product_listings(w["facts"], w["sellers"], DRILL).collect()
+    assert [(r.item_id, r.price, r.discount_pct, r.is_full, r.is_official_store, r.seller_city) for r in offers] == [
+        (DRILL_A, 72000, None, False, False, "Capital"), (DRILL_B, 84000, D("20.00"), True, True, "Rosario")]
+    grid = {(r.snapshot_date, r.product_id): (r.search, r.min_price) for r in analytics.daily_grid(w["daily"], w["dim_p"]).collect()}
+    assert len(grid) == 6 and grid[NEXT_MON, KETTLE] == ("otros", 30000) and grid[THU, DRILL] == ("tools", 84000)
+    index = [(r.price_index, r.products) for r in analytics.price_index(w["daily"]).orderBy("snapshot_date").collect()]
+    assert index == [(100.0, 2), (105.0, 1), (pytest.approx(310 / 3, abs=0.05), 3)]
     mix = analytics.market_mix(w["facts"], w["sellers"]).first()
-    assert (mix.free_shipping_share, mix.full_share, mix.official_share, mix.discounted_share, mix.avg_discount) == (
-        1.0, 0.0, 0.0, 0.0, None)
-    s = analytics.changes_summary(w["changes"], w["daily"]).first()
-    assert (s.drops, s.rises) == (1, 0)
-    states = [(r.state, r.sellers) for r in analytics.sellers_by_state(w["facts"], w["sellers"]).collect()]
-    assert states == [("Mendoza", 2), ("Córdoba", 1)]
+    assert (mix.free_shipping_share, mix.full_share, mix.official_share, mix.discounted_share) == (0.75, 0.25, 0.25, 0.25)
+    assert float(mix.avg_discount) == 20.0
+    states = {r.state: r.sellers for r in analytics.sellers_by_state(w["facts"], w["sellers"]).collect()}
+    assert states == {"Mendoza": 1, "Santa Fe": 1, "Salta": 1}
+
+
+def test_runs(w):
+    recent = analytics.recent_runs(w["runs"]).cache()
+    assert [(r.run_id, r.status, r.duration_s) for r in recent.collect()] == [("open", "running", None), ("night", "failed", 20), ("next", "success", 40)]
+    per_day = {(r.run_date, r.status): r.runs for r in reports.runs_per_day(recent).collect()}
+    assert per_day == {(NEXT_MON, "success"): 1, (NEXT_MON, "failed"): 1, (dt.date(2026, 2, 10), "running"): 1}
 
 
-def test_run_health(w):
-    recent = analytics.recent_runs(w["runs"])
-    h = reports.run_health(recent, dt.datetime(2026, 1, 7, 15, tzinfo=dt.timezone.utc)).first()
-    assert h.success_rate == 0.5 and h.median_duration_s == 90.0
-    assert h.hours_since == 48.0 and h.stale is True
+def test_freshness_limits(w, spark):
+    landed = dt.datetime(2026, 2, 9, 15, tzinfo=dt.timezone.utc)
+    bronze = golden_bronze(spark)
+    level = {h: quality.check_freshness(bronze, landed + dt.timedelta(hours=h)).first().level for h in (26, 27, 50, 51)}
+    assert level == {26: "pass", 27: "warn", 50: "warn", 51: "error"}

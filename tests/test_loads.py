@@ -216,3 +216,35 @@ def test_warehouse_on_landed_tables_skips_what_failed_listings_feed(spark, table
     assert listings.row_count == silver.stg_listing_prices(t.bronze).count()
     assert set(out) == {"stg_listing_prices", "stg_products", "dim_product"}
     assert out["stg_products"].passed and out["dim_product"].passed
+
+
+def test_loads_ask_the_file_system_of_the_path(spark, tmp_path):
+    """With a path like file:/x, an old row that lands late stays out and an emptied date is emptied."""
+    path = f"file:{tmp_path}/listings"
+    first = [items_response(1, "r", "MLA1", ts(3), [listing("MLA11", 1, 10)]), items_response(2, "r", "MLA1", ts(12), [listing("MLA11", 1, 11)]),
+             items_response(3, "r", "MLA1", ts(11), [listing("MLA11", 1, 12)])]
+    load_listings(spark, bronze(spark, first), path)
+    late = [items_response(4, "r", "MLA2", ts(3), [listing("MLA21", 1, 10)]), items_response(5, "r", "MLA1", ts(11, 20), status=404)]
+    got = load_listings(spark, bronze(spark, first + late), path).collect()
+    assert sorted((r.snapshot_date.day, r.item_id) for r in got) == [(3, "MLA11"), (12, "MLA11")]
+
+
+def test_partitioned_writes_make_few_files(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [items_response(k, "r", f"MLA{k}", ts(1 + k % 10), [listing(f"MLA9{k}", 1, 10)]) for k in range(200)]
+        load_listings(spark, bronze(spark, rows).repartition(8), str(tmp_path / "t"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert all(len(list(d.glob("*.parquet"))) <= 2 for d in (tmp_path / "t").glob("snapshot_date=*"))
+
+
+def test_text_is_kept_as_landed(spark, tmp_path):
+    # Made up for the test: bodies that are easily altered on the way.
+    bodies = ['"quoted text"', "null", "plain", '{"a": "x\\\\u0000y"}', '{"a": 1, "a": 2}', None]
+    b = bronze(spark, [items_response(k, "r", f"MLA{k}", ts(3, 10, k), payload=p) if p else items_response(k, "r", f"MLA{k}", ts(3, 10, k))[:8] + (None,) for k, p in enumerate(bodies)])
+    assert [r.payload for r in b.orderBy("id").collect()] == bodies
+    write_bronze_jsonl(b, str(tmp_path / "j"))
+    back = [r.payload for r in read_bronze_jsonl(spark, str(tmp_path / "j")).orderBy("fetched_at").collect()]
+    assert back[:3] == bodies[:3] and json.loads(back[3]) == json.loads(bodies[3]) and back[5] is None
+    assert "not_json" not in [r.reason for r in silver.unparsable_responses(b).collect() if r.id in (0, 4)]
