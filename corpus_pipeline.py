@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe, decontamination, language, quality, simhash
-from pricelake.llm.queries import tokenizer_file
+from pricelake.llm.queries import read_table, tokenizer_file
+from pricelake.llm.text import small_batches
 from pricelake.session import materialize
-from pricelake.sources.tables import read_table
 
 # Rejecting needs more certainty than predicting, so that clean documents stay.
 MIN_QUALITY = 0.1
@@ -52,6 +52,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with their token ids in ``tokens``."""
+    small_batches(spark)
     return bpe.encode(docs, bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
 
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ PATTERN = regex.compile(SPLIT_PATTERN)
 NONE = np.iinfo(np.int64).max
 LONG_WORD = 64
 # Distinct words whose ids a task remembers, and words and characters it cuts up at a time.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 WORDS_AT_ONCE, CHARACTERS = 200_000, 1 << 20
 
 
@@ -128,17 +127,18 @@ class Merges:
         return b"".join(self.ranks[p].to_bytes(4, "little") for p in part if p)
 
 
-def split_chunk(chunk: str) -> list[str]:
-    """The matches of ``SPLIT_PATTERN``; plain words, with or without a full stop or comma,
-    are cut without the pattern."""
-    word = chunk[1:] if chunk[:1] == " " else chunk
-    if word.isalpha():
-        return [chunk]
-    if word[-1:] in (".", ",") and word[:-1].isalpha():
-        return [chunk[:-1], chunk[-1]]
+def split_chunk(chunk: str) -> Sequence[str]:
+    """The matches of ``SPLIT_PATTERN`` in a chunk that is no plain word."""
+    if chunk[-1:] in (".", ",") and is_word(chunk[:-1]):
+        return chunk[:-1], chunk[-1]
     return PATTERN.findall(chunk)
 
 
+def is_word(chunk: str) -> bool:
+    """Whether a chunk is letters only, but for a space before them; then it is one match."""
+    return chunk.isalpha() or (chunk[:1] == " " and chunk[1:].isalpha())
+
+
 class WordEncoder:
     """Encodes whole texts word by word and remembers words it has seen.
 
@@ -147,6 +147,7 @@ class WordEncoder:
 
     # A single space between other characters always starts a new word.
     CUT, UNEVEN = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s | \s")
+    ASCII_UNEVEN = [pair for c in " \t\n\v\f\r\x1c\x1d\x1e\x1f" for pair in (f"{c} ", f" {c}")]
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
@@ -176,27 +177,40 @@ class WordEncoder:
             cut = self.CUT.search(text, at + CHARACTERS) if len(text) - at > CHARACTERS else None
             piece = text[at : cut.start() if cut else None]
             at = cut.start() if cut else None
-            uneven = piece[:1] == " " or piece[-1:] == " " or self.UNEVEN.search(piece)
-            yield self.CUT.split(piece) if uneven else piece.split(" ")
+            yield self.CUT.split(piece) if self._uneven(piece) else piece.split(" ")
+
+    def _uneven(self, text: str) -> bool:
+        """Whether some space stands at an end of the text or beside other white space."""
+        if text[:1] == " " or text[-1:] == " ":
+            return True
+        return any(pair in text for pair in self.ASCII_UNEVEN) if text.isascii() else bool(self.UNEVEN.search(text))
 
     def _encoded(self, held: list[list[list[str] | bytes]]) -> list[bytes]:
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
         parts = [p for text in held for p in text if isinstance(p, list)]
         new = list(set().union(*(p[1:] for p in parts)) - self.chunks.keys())
         self.chunks.update(zip(new, self._chunks([f" {c}" for c in new]), strict=True))
         first = iter(self._chunks([p[0] for p in parts]))
         known = self.chunks.__getitem__
-        return [b"".join(p if isinstance(p, bytes) else next(first) + b"".join(map(known, p[1:])) for p in text) for text in held]
+        out = [b"".join(p if isinstance(p, bytes) else next(first) + b"".join(map(known, p[1:])) for p in text) for text in held]
+        self._forget(self.chunks, new)
+        return out
+
+    @staticmethod
+    def _forget(known: dict[str, bytes], new: list[str]) -> None:
+        """Past the limit, words seen early stay, as frequent ones are, and later ones go."""
+        if len(known) > REMEMBERED:
+            for word in new:
+                del known[word]
 
     def _chunks(self, chunks: list[str]) -> list[bytes]:
-        words = list(map(split_chunk, chunks))
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = list(set(chain.from_iterable(words)) - self.words.keys())
-        self.words.update(zip(new, self.encode(new), strict=True))
+        # Most chunks are one word and need no list of words.
+        mixed = {c: split_chunk(c) for c in chunks if not is_word(c)}
         known = self.words
-        return [known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found]) for found in words]
+        new = list((set(chunks) - mixed.keys()).union(*mixed.values()) - known.keys())
+        known.update(zip(new, self.encode(new), strict=True))
+        out = [b"".join([known[w] for w in mixed[c]]) if c in mixed else known[c] for c in chunks]
+        self._forget(known, new)
+        return out
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -205,9 +219,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A null or empty text has no ids. An existing column ``tokens`` is replaced.
     """
 
+    merges = Merges(ranks)
+
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        of = WordEncoder(Merges(ranks).encode)
+        of = WordEncoder(merges.encode)
         for texts in batches:
             yield pd.Series([np.frombuffer(ids, np.int32) for ids in of(texts)])
 
@@ -215,12 +231,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def decoded(tokens: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that a column of ids stands for; a null stays null."""
-
-    @F.pandas_udf("binary")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = {rank: token for token, rank in ranks.items()}
-        for rows in batches:
-            yield pd.Series([None if ids is None else b"".join(map(piece.__getitem__, ids.tolist())) for ids in rows])
-
-    return join(tokens)
+    """The bytes that a column of ids stands for; a null stays null, an unknown id adds nothing."""
+    pieces = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token.hex()
+    # One folded literal: every id looks its piece up by position.
+    known = F.split(F.lit(" ".join(pieces)), " ")
+    return F.unhex(F.array_join(F.transform(tokens, lambda id_: F.get(known, id_)), ""))

@@ -13,9 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe, decontamination, embeddings, language, licenses, quality, simhash, token_files, toxicity, warc
-from pricelake.llm.text import held_out
+from pricelake.llm.text import held_out, small_batches
 from pricelake.session import checkpoint_dir
-from pricelake.sources.tables import read_table
+from pricelake.sources import tables
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A whole table, in a session whose Python tasks get few rows at a time."""
+    small_batches(spark)
+    return tables.read_table(spark, tables_dir, name)
 
 
 def _joined(items: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -12,6 +12,14 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A table is broadcast only up to this many rows; a larger one is joined by its key.
 BROADCAST_ROWS = 500_000
 
+# Rows hold whole documents, so Python tasks get this many at a time.
+ROWS_AT_ONCE = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound what a Python task holds at once by setting the session's Arrow batch size."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; a null stays null. Pure ASCII text takes the faster built-in."""

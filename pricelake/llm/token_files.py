@@ -51,14 +51,18 @@ class LibraryEncoder:
         self.code = "H" if self.width == 2 else "I"
         # Byte-level vocabularies spell each byte as a visible character: itself if it is one, else the next from 256 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in visible]
-        self.spelled = {b: 256 + k for k, b in enumerate(hidden)}
+        self.spelled = np.arange(256, dtype="<u2")
+        self.spelled[[b for b in range(256) if b not in visible]] = np.arange(256, 512 - len(visible))
         self.encoder = WordEncoder(self._words)
 
     def _words(self, words: list[str]) -> list[bytes]:
-        model, code, spelled = self.tokenizer.model.tokenize, self.code, self.spelled
-        raw = [w.encode("utf-8", "replace").decode("latin-1").translate(spelled) for w in words]
-        return [array(code, [t.id for t in model(w)]).tobytes() for w in raw]
+        if not words:
+            return []
+        # No UTF-8 text holds the byte FF, so it can keep the words apart while all are spelled at once.
+        raw = np.frombuffer("\udcff".join(words).encode("utf-8", "surrogateescape"), np.uint8)
+        model, code = self.tokenizer.model.tokenize, self.code
+        spelled = self.spelled[raw].tobytes().decode("utf-16-le").split("\xff")
+        return [array(code, [t.id for t in model(w)]).tobytes() for w in spelled]
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         whole = [not self.by_word or any(t in text for t in self.added) for text in texts]
