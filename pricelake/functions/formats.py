@@ -10,13 +10,13 @@ MISSING = "—"  # em dash for missing text
 # Labels shown for listing conditions; other values are shown as they are.
 CONDITION_LABELS = {"new": "Nuevo", "used": "Usado", "refurbished": "Reacondicionado"}
 
-# Public listing page of the marketplace; a listing id MLA3875311476 links to .../MLA-3875311476.
+# Public listing page of the marketplace; a listing id MLA5550001234 links to .../MLA-5550001234.
 LISTING_BASE_URL = "https://articulo.mercadolibre.com.ar"
 
 
 def money_text(value: Column) -> Column:
-    """Pesos without cents and with '.' thousands: 1490674.71 -> '$ 1.490.675',
-    -2170.84 -> '-$ 2.171'. Halves round to even, as Python's formatting does."""
+    """Pesos without cents and with '.' thousands: 2345678.61 -> '$ 2.345.679',
+    -3310.27 -> '-$ 3.310'. Halves round to even, as Python's formatting does."""
     whole = F.bround(F.abs(value), 0)
     digits = F.translate(F.format_number(whole, 0), ",", ".")
     sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
@@ -24,7 +24,7 @@ def money_text(value: Column) -> Column:
 
 
 def percent_text(value: Column, signed: bool = True) -> Column:
-    """One decimal with a decimal comma: -4.21 -> '-4,2 %'; zero at one decimal -> '0,0 %'."""
+    """One decimal with a decimal comma: -3.37 -> '-3,4 %'; zero at one decimal -> '0,0 %'."""
     rounded = F.bround(value.cast("decimal(20,4)"), 1)
     pattern = "%+.1f" if signed else "%.1f"
     text = F.translate(F.format_string(pattern, rounded.cast("double")), ".", ",")

@@ -221,7 +221,7 @@ def runs_per_day(recent: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 def listing_report(listings: DataFrame, base_url: str = formats.LISTING_BASE_URL) -> DataFrame:
     """Export table of one product's offers, formatted for people.
 
-    Money reads '$ 1.490.675', percentages '8,3 %', conditions get labels, missing flags are
+    Money reads '$ 2.345.679', percentages '7,5 %', conditions get labels, missing flags are
     false, the location is 'city, state', and each offer links to its listing page.
     Missing text is an em dash.
     """

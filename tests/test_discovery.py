@@ -16,10 +16,10 @@ def refs_of(spark, pins):
 
 
 def test_resolve_refs(spark):
-    pins = [("https://tienda.test/x/p/MLA1027172677#wid=MLA3868215358", None), (" mla1027172677 ", "g"),
+    pins = [("https://tienda.test/x/p/MLA2020003344#wid=MLA7070001122", None), (" mla2020003344 ", "g"),
             ("MLA-1234567", None), ("https://tienda.test/ofertas?q=x", None), ("\tMLA55\n", None)]
     got = [(r.product_id, r.reject_reason) for r in refs_of(spark, pins).orderBy("priority").collect()]
-    assert got == [("MLA1027172677", None), ("MLA1027172677", None), (None, "listing_link"),
+    assert got == [("MLA2020003344", None), ("MLA2020003344", None), (None, "listing_link"),
                    (None, "unrecognised"), ("MLA55", None)]
 
 

@@ -12,25 +12,25 @@ D = Decimal
 
 
 def test_listing_report_formats(spark):
-    rows = [("MLA3875311476", D("1490674.71"), D("1600000.00"), D("6.83"), "new", True, None, None, "Palermo", "Capital Federal"),
-            ("MLA2", D("-2170.84"), None, None, "refurbished", None, False, True, None, None),
+    rows = [("MLA5550001234", D("2345678.61"), D("1600000.00"), D("7.46"), "new", True, None, None, "Palermo", "Capital Federal"),
+            ("MLA2", D("-3310.27"), None, None, "refurbished", None, False, True, None, None),
             ("MLA3", D("2.50"), D("0.25"), D("0.04"), "not_specified", False, True, False, "", "Salta"),
-            ("MLA4", None, D("3.50"), D("-4.21"), None, None, None, None, "Rosario", None)]
+            ("MLA4", None, D("3.50"), D("-3.37"), None, None, None, None, "Rosario", None)]
     df = spark.createDataFrame(rows, "item_id string, price decimal(14,2), original_price decimal(14,2), "
                                      "discount_pct decimal(20,2), condition string, free_shipping boolean, is_full boolean, "
                                      "is_official_store boolean, seller_city string, seller_state string")
     out = {r.item_id: r for r in reports.listing_report(df).collect()}
-    a = out["MLA3875311476"]
-    assert (a.price, a.original_price, a.discount, a.condition) == ("$ 1.490.675", "$ 1.600.000", "6,8 %", "Nuevo")
+    a = out["MLA5550001234"]
+    assert (a.price, a.original_price, a.discount, a.condition) == ("$ 2.345.679", "$ 1.600.000", "7,5 %", "Nuevo")
     assert (a.free_shipping, a.full, a.official_store) == (True, False, False)
     assert a.location == "Palermo, Capital Federal"
-    assert a.link == "https://articulo.mercadolibre.com.ar/MLA-3875311476"
+    assert a.link == "https://articulo.mercadolibre.com.ar/MLA-5550001234"
     b = out["MLA2"]
-    assert (b.price, b.original_price, b.discount, b.condition, b.location) == ("-$ 2.171", "—", "—", "Reacondicionado", "—")
+    assert (b.price, b.original_price, b.discount, b.condition, b.location) == ("-$ 3.310", "—", "—", "Reacondicionado", "—")
     c = out["MLA3"]
     assert (c.price, c.original_price, c.discount, c.condition, c.location) == ("$ 2", "$ 0", "0,0 %", "not_specified", "Salta")
     d = out["MLA4"]
-    assert (d.price, d.original_price, d.discount, d.condition, d.location) == ("—", "$ 4", "-4,2 %", "—", "Rosario")
+    assert (d.price, d.original_price, d.discount, d.condition, d.location) == ("—", "$ 4", "-3,4 %", "—", "Rosario")
 
 
 def test_heatmap_has_one_column_per_day_and_nulls_for_gaps(spark):
