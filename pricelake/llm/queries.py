@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import bpe, decontamination, embeddings, language, licenses, quality, simhash, token_files, toxicity, warc
 from pricelake.llm.text import held_out, small_batches
-from pricelake.session import checkpoint_dir
+from pricelake.session import checkpoint_dir, materialize
 from pricelake.sources import tables
 
 
@@ -64,6 +64,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages written to WARC archives and read back as captures."""
     records = warc.read_records(warc.write_archives(read_table(spark, tables_dir, "pages"), _folder(spark, "warc")))
+    # Only the notes' contents are needed here; written once, the archives are not parsed again for each join.
+    notes = F.when(F.col("record_type") == "metadata", F.col("payload"))
+    records = materialize(records.withColumn("payload", notes), "warc-records")
     about = F.str_to_map(F.trim(F.col("metadata.payload").cast("string")), F.lit("\r\n"), F.lit(": "))
     found = warc.captures(records).select(
         "record_id", "response.record_type", "response.refers_to", F.substring("response.payload_digest", 6, 32).alias("payload_digest"), about.alias("about")

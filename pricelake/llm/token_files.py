@@ -144,4 +144,5 @@ def read_token_files(parts: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"doc_id": keys, "start": part.base + offsets[first:last], "n_tokens": np.diff(offsets[first : last + 1]),
                                         "tokens": [ids[a:b].astype("<u4").tobytes() for a, b in spans]})
 
-    return parts.repartition("part").mapInPandas(read, "doc_id long, start long, n_tokens long, tokens binary")
+    # A given number of partitions is not merged, so each part is read by a task of its own.
+    return parts.repartition(max(parts.count(), 1)).mapInPandas(read, "doc_id long, start long, n_tokens long, tokens binary")

@@ -134,7 +134,8 @@ def read_records(archives: DataFrame) -> DataFrame:
                     if found:
                         yield pd.DataFrame(found, columns=columns)
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORDS)
+    # A given number of partitions is not merged, so each archive is read by a task of its own.
+    return archives.select("path").repartition(max(archives.count(), 1)).mapInPandas(read, RECORDS)
 
 
 def captures(records: DataFrame) -> DataFrame:
