@@ -88,10 +88,11 @@ def product_listings(listing_facts: DataFrame, sellers: DataFrame, product_id: s
     )
 
 
-def recent_price_changes(changes: DataFrame, products: DataFrame, daily: DataFrame, days: int = 30) -> DataFrame:
+def recent_price_changes(changes: DataFrame, products: DataFrame, dated: DataFrame, days: int = 30) -> DataFrame:
     """Price changes dated on or after (last day - days), i.e. days + 1 dates, with the
-    product's display name and group. Newest first."""
-    since = F.date_sub(last_day(daily), days)
+    product's display name and group. Newest first. ``dated``, such as the listings, gives
+    the last day."""
+    since = F.date_sub(last_day(dated), days)
     names = products.select("product_id", F.col("display_name").alias("product_name"), "search")
     return (
         changes.filter(F.col("change_date") >= since)
@@ -183,9 +184,10 @@ def market_mix(listing_facts: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def changes_summary(changes: DataFrame, daily: DataFrame, days: int = 7) -> DataFrame:
-    """Drops and rises dated after (last day - days); 0.00 is neither. Always one row."""
-    since = F.date_sub(last_day(daily), days)
+def changes_summary(changes: DataFrame, dated: DataFrame, days: int = 7) -> DataFrame:
+    """Drops and rises dated after (last day - days); 0.00 is neither. Always one row.
+    ``dated``, such as the listings, gives the last day."""
+    since = F.date_sub(last_day(dated), days)
     recent = changes.filter(F.col("change_date") > since)
     return recent.agg(
         F.count_if(F.col("change_pct") < 0).alias("drops"),

@@ -245,11 +245,15 @@ def select_tracked_products(
         "product_id", "name", "domain_id", "search", F.lit(0).alias("_phase"), "priority",
         F.lit(0).alias("rank"),
     )
-    chosen = pins.unionByName(picked)
-    order = Window.orderBy("_phase", "priority", "rank")
-    return chosen.select(
-        "product_id", "name", "domain_id", "search",
-        F.row_number().over(order).cast("int").alias("pick_order"),
+    # Picks are numbered per rule and moved up by the totals of earlier rules, one row per rule.
+    chosen = materialize(pins.unionByName(picked), "discovery-chosen")
+    turn = ["_phase", "priority"]
+    earlier = Window.orderBy(*turn).rowsBetween(Window.unboundedPreceding, -1)
+    totals = chosen.groupBy(*turn).agg(F.count(F.lit(1)).alias("_n"))
+    before = totals.select(*turn, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*turn).orderBy("rank"))
+    return chosen.join(before, turn).select(
+        "product_id", "name", "domain_id", "search", (F.col("_before") + place).cast("int").alias("pick_order")
     )
 
 

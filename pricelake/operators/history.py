@@ -80,22 +80,32 @@ def scd_listing_prices(listings: DataFrame) -> DataFrame:
     )
 
 
-def _version_days(probes: DataFrame, scd: DataFrame) -> DataFrame:
-    """Every (listing, day) a version covers, up to the listing's last probe date.
+def versions_in_force(probes: DataFrame, scd: DataFrame) -> DataFrame:
+    """All columns of ``probes`` with number, price and validity of every version in force on
+    ``probe_date``; null where there is none.
 
-    Exploding versions over the days they cover turns the interval lookup into an exact
-    equi-join; the work grows with covered days, never with pairs of rows.
+    A version is repeated once per month in which its listing is probed, so an equality join
+    by listing and month leaves only that month's versions to compare. A probe far outside
+    the history adds one month, not the time up to it.
     """
-    last_probe = probes.groupBy("product_id", "item_id").agg(F.max("probe_date").alias("_last"))
-    spans = scd.select("product_id", "item_id", "version_n", "price", "valid_from", "valid_to").join(
-        last_probe, ["product_id", "item_id"]
+    listing = ["product_id", "item_id"]
+    probed = probes.groupBy(*listing).agg(F.collect_set(F.trunc("probe_date", "month")).alias("_months"))
+    covered = F.filter(
+        "_months",
+        lambda m: (m >= F.trunc("valid_from", "month")) & (F.col("valid_to").isNull() | (m < F.col("valid_to"))),
     )
-    end = F.least(F.coalesce(F.date_sub("valid_to", 1), F.col("_last")), F.col("_last"))
-    return (
-        spans.filter(F.col("valid_from") <= end)
-        .withColumn("probe_date", F.explode(F.sequence(F.col("valid_from"), end)))
-        .drop("_last")
+    versions = scd.join(probed, listing).select(
+        F.col("product_id").alias("_product"), F.col("item_id").alias("_item"), F.explode(covered).alias("_month"),
+        "version_n", "price", "valid_from", "valid_to",
     )
+    in_force = (
+        (F.col("product_id") == F.col("_product"))
+        & (F.col("item_id") == F.col("_item"))
+        & (F.trunc("probe_date", "month") == F.col("_month"))
+        & (F.col("valid_from") <= F.col("probe_date"))
+        & (F.col("valid_to").isNull() | (F.col("probe_date") < F.col("valid_to")))
+    )
+    return probes.join(versions, in_force, "left").drop("_product", "_item", "_month")
 
 
 def price_as_of(probes: DataFrame, scd: DataFrame) -> DataFrame:
@@ -104,11 +114,7 @@ def price_as_of(probes: DataFrame, scd: DataFrame) -> DataFrame:
     In force means valid_from <= probe_date < valid_to (valid_to null is open). A probe with
     no such version keeps one row with null version columns; repeated probes are kept.
     """
-    p = probes.select("product_id", "item_id", "probe_date")
-    days = _version_days(p, scd)
-    return p.join(days, ["product_id", "item_id", "probe_date"], "left").select(
-        "product_id", "item_id", "probe_date", "version_n", "price", "valid_from", "valid_to"
-    )
+    return versions_in_force(probes.select("product_id", "item_id", "probe_date"), scd)
 
 
 def listing_lifetimes(scd: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.history import _version_days
+from pricelake.operators.history import versions_in_force
 
 ERROR, WARN = "error", "warn"
 FRESH_WARN_HOURS, FRESH_ERROR_HOURS = 26.0, 50.0
@@ -123,9 +123,7 @@ def check_scd_coverage(listings: DataFrame, scd: DataFrame) -> DataFrame:
         "listing_day_id", "product_id", "item_id", F.col("snapshot_date").alias("probe_date"),
         F.col("price").alias("_row_price"),
     )
-    days = _version_days(probes.select("product_id", "item_id", "probe_date"), scd)
-    joined = probes.join(days, ["product_id", "item_id", "probe_date"], "left")
-    per_row = joined.groupBy("listing_day_id", "product_id", "item_id", "probe_date", "_row_price").agg(
+    per_row = versions_in_force(probes, scd).groupBy("listing_day_id", "product_id", "item_id", "probe_date", "_row_price").agg(
         F.count("version_n").alias("covering"),
         F.bool_and(F.col("price").eqNullSafe(F.col("_row_price")) | F.col("version_n").isNull()).alias("_all_eq"),
     )

@@ -75,7 +75,8 @@ class Tables:
     @cached_property
     def listings(self) -> DataFrame:
         listings = silver.stg_listing_prices(self.bronze)
-        return materialize(listings, "listings") if self.reuse else listings
+        # No figure needs the long texts, so they are neither parsed nor stored.
+        return materialize(listings.drop("warranty", "tags"), "listings") if self.reuse else listings
 
     @cached_property
     def products(self) -> DataFrame:
@@ -123,7 +124,7 @@ class Tables:
 
     @cached_property
     def recent_changes(self) -> DataFrame:
-        return analytics.recent_price_changes(self.changes, self.dim_product, self.daily, MONTH)
+        return analytics.recent_price_changes(self.changes, self.dim_product, self.listings, MONTH)
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -311,7 +312,7 @@ def market_mix(spark: SparkSession, base: str) -> DataFrame:
 def changes_summary(spark: SparkSession, base: str) -> DataFrame:
     """Drops and rises of the last 7 days of data."""
     t = Tables(spark, base)
-    return analytics.changes_summary(t.changes, t.daily, WEEK)
+    return analytics.changes_summary(t.changes, t.listings, WEEK)
 
 
 def sellers_by_state(spark: SparkSession, base: str) -> DataFrame:
@@ -447,18 +448,20 @@ def check_scd_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """All warehouse tables for the quality report; those read by several checks are kept
-    after their first computation."""
+    """All warehouse tables for the quality report; those read by several checks are written
+    once and read back."""
     t = Tables(spark, base)
+    for name in ("products", "scd", "dim_product", "dim_seller", "daily"):
+        setattr(t, name, materialize(getattr(t, name), name))
     return {
         "api_responses": t.bronze,
         "stg_listing_prices": t.listings,
-        "stg_products": t.products.cache(),
-        "scd_listing_prices": t.scd.cache(),
-        "dim_product": t.dim_product.cache(),
-        "dim_seller": t.dim_seller.cache(),
+        "stg_products": t.products,
+        "scd_listing_prices": t.scd,
+        "dim_product": t.dim_product,
+        "dim_seller": t.dim_seller,
         "fct_listing_daily": t.facts,
-        "fct_product_daily": t.daily.cache(),
+        "fct_product_daily": t.daily,
         "fct_price_changes": t.changes,
         "mart_weekly_movers": t.weekly,
     }

@@ -90,6 +90,15 @@ def test_price_as_of_matches_interval_rule(spark):
     assert got == [("I", "2026-03-02", 1), ("I", "2026-03-03", 2), ("I", "2026-03-03", 2), ("I", "None", None), ("K", "2026-03-03", None)]
 
 
+def test_price_as_of_far_outside_the_history(spark):
+    scd = spark.createDataFrame(
+        [("P", "I", 1, D("10"), d(1), dt.date(2026, 5, 1)), ("P", "I", 2, D("11"), dt.date(2026, 5, 1), None)],
+        "product_id string, item_id string, version_n int, price decimal(14,2), valid_from date, valid_to date")
+    days = {dt.date(1, 1, 1): None, d(31): 1, dt.date(2026, 4, 30): 1, dt.date(2026, 5, 1): 2, dt.date(9999, 12, 31): 2}
+    probes = spark.createDataFrame([("P", "I", day) for day in days], "product_id string, item_id string, probe_date date")
+    assert {r.probe_date: r.version_n for r in history.price_as_of(probes, scd).collect()} == days
+
+
 def test_weekly_base_is_seven_days_before(spark):
     rows = [(d(1), "P", "I1", D("100")), (d(3), "P", "I1", D("90")), (d(4), "P", "I1", D("80")), (d(10), "P", "I1", D("72"))]
     daily = gold.fct_product_daily(listings(spark, rows))
