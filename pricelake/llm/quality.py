@@ -67,22 +67,31 @@ def _forward(w: dict[str, np.ndarray], x: np.ndarray, starts: np.ndarray) -> dic
     return {"bag": bag, "h": h, "t": t, "g": g, "a": a, "z": z, "p": _sigmoid(z @ w["score"] + w["bias"])}
 
 
-def fit_bags(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 16, steps: int = 400, seed: int = 7) -> AttentionModel:
-    """Fit by full-batch Adam on the log loss, both labels weighing the same in total."""
-    x = np.concatenate(bags).astype(np.float64)
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x, y = (x - mean) / scale, labels.astype(np.float64)
-    starts = np.cumsum([0, *(len(b) for b in bags[:-1])])
+def fit_bags(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 16, steps: int = 800, batch: int = 128, seed: int = 7) -> AttentionModel:
+    """Fit by Adam on the log loss, both labels weighing the same in total.
+
+    Each step looks at ``batch`` bags, and every bag has its turn before one comes again, so the
+    time does not grow with the number of bags.
+    """
+    every = np.concatenate(bags).astype(np.float64)
+    mean, scale = every.mean(axis=0), every.std(axis=0) + 1e-3
     rng = np.random.default_rng(seed)
-    shapes = {"encode": (x.shape[1], hidden), "encode_bias": (hidden,), "look": (hidden, hidden), "gate": (hidden, hidden),
+    shapes = {"encode": (every.shape[1], hidden), "encode_bias": (hidden,), "look": (hidden, hidden), "gate": (hidden, hidden),
               "attend": (hidden,), "score": (hidden,), "bias": ()}
     w = {k: rng.standard_normal(s) * (0.3 if len(s) else 0) for k, s in shapes.items()}
     first, second = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
-    share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    positive = labels == 1
+    share = np.where(positive, 0.5 / max(positive.mean(), 1e-9), 0.5 / max(1 - positive.mean(), 1e-9))
+    turns = np.empty(0, int)
     for step in range(1, steps + 1):
+        if not len(turns):
+            turns = rng.permutation(len(bags))
+        chosen, turns = turns[:batch], turns[batch:]
+        part = [bags[k] for k in chosen]
+        x, starts = (np.concatenate(part) - mean) / scale, np.cumsum([0, *(len(b) for b in part[:-1])])
         f = _forward(w, x, starts)
         bag, h, t, g, a = (f[k] for k in ("bag", "h", "t", "g", "a"))
-        d = share * (f["p"] - y)
+        d = share[chosen] * (f["p"] - positive[chosen]) / len(chosen)
         dz = d[:, None] * w["score"]
         pull = (dz[bag] * h).sum(axis=1)
         ds = a * (pull - np.add.reduceat(a * pull, starts)[bag])
@@ -91,11 +100,13 @@ def fit_bags(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 16, steps
         dh = (a[:, None] * dz[bag] + dt @ w["look"].T + dg @ w["gate"].T) * (1 - h**2)
         slopes = {"encode": x.T @ dh, "encode_bias": dh.sum(axis=0), "look": h.T @ dt, "gate": h.T @ dg,
                   "attend": (t * g).T @ ds, "score": f["z"].T @ d, "bias": d.sum()}
+        # Shorter steps towards the end, so that the last bags seen do not sway the model.
+        rate = 0.02 * (1 - (step - 1) / steps)
         for k, slope in slopes.items():
             slope = slope + 1e-5 * w[k]
             first[k] = 0.9 * first[k] + 0.1 * slope
             second[k] = 0.999 * second[k] + 0.001 * slope**2
-            w[k] = w[k] - 0.02 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-9)
+            w[k] = w[k] - rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-9)
     return AttentionModel(mean, scale, w)
 
 
