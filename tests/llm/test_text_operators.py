@@ -129,6 +129,16 @@ def test_one_bad_passage_decides_quality_and_insults_grade_toxicity(spark):
     assert toxicity.toxicity_grades(docs, toxicity.fit(docs, none)).where("severity > 0").count() == 0
 
 
+def test_toxicity_is_found_by_beginnings_with_ever_new_endings(spark):
+    rng = random.Random(6)
+    ending = lambda: "".join(rng.choices("abcdefghij", k=6))
+    texts = [" ".join(ending() for _ in range(60)) + ("" if k % 3 else f" grumble{ending()} grumble{ending()}") for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(400)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.toxicity_grades(docs, toxicity.fit(docs, labels)).collect()}
+    assert np.mean([found[k] == (k % 3 == 0) for k in range(400, 600)]) > 0.95
+
+
 @pytest.fixture(scope="module")
 def odd_texts():
     rng = random.Random(5)
