@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import bpe, decontamination, embeddings, language, licenses, quality, simhash, token_files, toxicity, warc
+from pricelake.llm import bpe, decontamination, embeddings, language, licenses, quality, search, simhash, token_files, toxicity, warc
 from pricelake.llm.text import held_out, small_batches
 from pricelake.session import checkpoint_dir, materialize
 from pricelake.sources import tables
@@ -127,3 +127,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
         _joined(F.col("phrase_labels")).alias("base_labels"), _joined(F.col("labels")).alias("labels"), "score",
     )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by rare shared terms."""
+    return search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
