@@ -9,9 +9,11 @@ the node's queries, all those pairs are left out at once; nothing that could ran
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -57,7 +59,7 @@ def term_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
             for text in rows["text"]:
                 n, seen = 0, np.zeros(0, np.int64)
                 for part in pieces(text if isinstance(text, str) else ""):
-                    ids = np.fromiter((known(w, size) for w in part), np.int64, len(part))
+                    ids = np.fromiter(map(known, part, repeat(size)), np.int64, len(part))
                     both = np.bincount(ids, minlength=size + 1)
                     n, seen = n + len(part), both if not len(seen) else seen + both
                 terms = np.flatnonzero(seen[:size])
@@ -104,7 +106,7 @@ class Search:
 
     def __init__(self, root: QueryNode, floors: np.ndarray, k: int):
         self.root, self.floors, self.k = root, floors.copy(), k
-        self.best: dict[int, pd.DataFrame] = {}
+        self.best: dict[int, list[tuple]] = {}
         self.levels: list[np.ndarray] = []
         self.ids = np.zeros(0)
 
@@ -133,12 +135,20 @@ class Search:
             self._visit(child, max(level - 1, 0), at)
 
     def _take(self, query: int, at: np.ndarray, scores: np.ndarray) -> None:
-        new = pd.DataFrame({"query": query, "doc_id": self.ids[at], "score": scores})
-        both = pd.concat([self.best[query], new]) if query in self.best else new
-        best = both.sort_values(["score", "doc_id"], ascending=[False, True], na_position="first")[: self.k]
-        self.best[query] = best
+        if len(at) > self.k:
+            open_ = scores >= np.partition(scores, -self.k)[-self.k]
+            at, scores = at[open_], scores[open_]
+        # Highest score first, then the smallest id, a missing one before all others.
+        ids = self.ids[at].tolist()
+        new = [(-score, not pd.isna(id_), id_) for score, id_ in zip(scores.tolist(), ids, strict=True)]
+        best = self.best[query] = heapq.nsmallest(self.k, self.best.get(query, []) + new)
         if len(best) == self.k:
-            self.floors[query] = max(self.floors[query], best["score"].iloc[-1])
+            self.floors[query] = max(self.floors[query], -best[-1][0])
+
+    def rows(self) -> pd.DataFrame:
+        """``query``, ``doc_id`` and ``score`` of the best documents."""
+        found = [(query, id_, -score) for query, best in self.best.items() for score, _, id_ in best]
+        return pd.DataFrame(found, columns=["query", "doc_id", "score"])
 
 
 def _best(counts: DataFrame, root: QueryNode, vocabulary: int, n_docs: int, n_terms: int, floors: np.ndarray, k: int) -> DataFrame:
@@ -154,7 +164,7 @@ def _best(counts: DataFrame, root: QueryNode, vocabulary: int, n_docs: int, n_te
                 for column, (terms, tf) in enumerate(zip(part["terms"], part["counts"], strict=True)):
                     strengths[terms, column] = 1_000_000_000 * tf // (1000 * tf + 12 * length[at + column])
                 found.add(part["doc_id"].to_numpy(), strengths)
-        yield from found.best.values()
+        yield found.rows()
 
     kind = counts.schema["doc_id"].dataType.simpleString()
     rows = counts.where(F.size("terms") > 0)
