@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import bpe, decontamination, embeddings, language, licenses, quality, search, simhash, token_files, toxicity, warc
+from pricelake.llm import bpe, decontamination, embeddings, language, licenses, quality, rules, search, simhash, token_files, toxicity, warc
 from pricelake.llm.text import held_out, small_batches
 from pricelake.session import checkpoint_dir, materialize
 from pricelake.sources import tables
@@ -132,3 +132,16 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, by rare shared terms."""
     return search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of each document, whether it fails fixed limits, and whether it also passes the
+    rules learned from two thirds of the quality labels."""
+    statistics = materialize(rules.with_features(rules.text_statistics(read_table(spark, tables_dir, "documents"))), "text-statistics")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", (F.col("quality") == 0).alias("bad"))
+    learned = rules.learn(statistics.join(labels, "doc_id"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return statistics.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & rules.passes(learned)).alias("kept"),
+    )
