@@ -24,8 +24,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import analytics, discovery, gold, history, quality, reports, runlog, silver
-from pricelake.plans import refresh, warehouse
+from pricelake.operators import analytics, discovery, gold, history, market, offers, quality, reports, runlog, silver
+from pricelake.plans import lookback, refresh, warehouse
 from pricelake.session import checkpoint_dir, configure, materialize
 from pricelake.sources import bronze as bronze_io
 from pricelake.sources.tables import read_table
@@ -607,3 +607,59 @@ def drop_followers(spark: SparkSession, base: str) -> DataFrame:
 def store_vs_marketplace_prices(spark: SparkSession, base: str) -> DataFrame:
     """Official-store prices against the rest of the marketplace per product and day."""
     return analytics.store_vs_marketplace_prices(Tables(spark, base, reuse=False).listings)
+
+
+# ---- offers and the market over time ------------------------------------------------------
+
+def lookback_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Product-days that the daily incremental load holds wrongly, to be loaded again."""
+    return lookback.lookback_losses(Tables(spark, base).bronze)
+
+
+def products_without_sellers(spark: SparkSession, base: str) -> DataFrame:
+    """Spells of days on which a product had no seller."""
+    return offers.products_without_sellers(Tables(spark, base).bronze)
+
+
+def offer_survival(spark: SparkSession, base: str) -> DataFrame:
+    """How long offers last in each watch group."""
+    t = Tables(spark, base, reuse=False)
+    return offers.offer_survival(t.listings, t.tracked)
+
+
+def mistyped_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Offers priced wrong by an order of magnitude, written aside, with the listing table written
+    without them."""
+    listings = materialize(silver.stg_listing_prices(Tables(spark, base).bronze), "all-listings")
+    found = materialize(offers.mistyped_prices(listings), "mistyped-prices")
+    kept = listings.join(found.select("listing_day_id"), "listing_day_id", "left_anti")
+    kept.select(*listings.columns).write.mode("overwrite").parquet(scratch(spark, "listings-without-mistyped"))
+    return found
+
+
+def inflated_discounts(spark: SparkSession, base: str) -> DataFrame:
+    """Advertised discounts against what the offer really cost in the month before."""
+    return offers.inflated_discounts(Tables(spark, base, reuse=False).facts, MONTH)
+
+
+def below_usual_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Products that cost less today than usual over the month before."""
+    t = Tables(spark, base)
+    return market.below_usual_prices(t.daily, t.dim_product, MONTH)
+
+
+def shipping_cost_of_free(spark: SparkSession, base: str) -> DataFrame:
+    """What free shipping adds to the cheapest price, per product and day."""
+    return market.shipping_cost_of_free(Tables(spark, base, reuse=False).facts)
+
+
+def market_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Daily prices, offers and sellers by brand, line and model, with subtotals."""
+    t = Tables(spark, base, reuse=False)
+    return market.market_rollup(t.listings, t.products)
+
+
+def seller_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Sellers competing in each watch group over a day, a week and a month, from daily summaries."""
+    t = Tables(spark, base, reuse=False)
+    return market.seller_reach(materialize(market.seller_summaries(t.listings, t.tracked), "seller-summaries"))

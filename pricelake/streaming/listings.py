@@ -9,6 +9,8 @@ after a restart from the checkpoint changes nothing, and no watermark is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,21 @@ def rebuild_dates(spark: SparkSession, bronze_path: str, target_path: str, dates
     partitions.replace_dates(fresh, target_path, LISTINGS, stored)
 
 
+def bronze_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of the bronze folder as they arrive, at most so many per micro-batch."""
+    reader = spark.readStream.schema(BRONZE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(bronze_path)
+
+
+def start(arriving: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    """Give every micro-batch to ``apply``: until all present files are done, or once a minute."""
+    writer = arriving.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def stream_listing_load(spark: SparkSession, bronze_path: str, target_path: str, checkpoint_path: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream over the bronze folder (partitioned by snapshot_date).
@@ -39,20 +56,12 @@ def stream_listing_load(spark: SparkSession, bronze_path: str, target_path: str,
     running. Progress lives in ``checkpoint_path``, so a stopped stream resumes where it
     left off and each file is handled once.
     """
-    reader = spark.readStream.schema(BRONZE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    arriving = reader.parquet(bronze_path)
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         dates = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         rebuild_dates(batch.sparkSession, bronze_path, target_path, dates)
 
-    writer = arriving.select("snapshot_date").writeStream.foreachBatch(apply).option(
-        "checkpointLocation", checkpoint_path
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(bronze_stream(spark, bronze_path, max_files_per_trigger).select("snapshot_date"), apply, checkpoint_path, available_now)
 
 
 def read_listings(spark: SparkSession, target_path: str) -> DataFrame:
