@@ -109,15 +109,18 @@ def validate_rule_patterns(rules: DataFrame) -> None:
         F.when(~_no_pattern(F.col("include")), _pattern_test(probe, F.col("include"))).alias("i"),
         F.when(~_no_pattern(F.col("exclude")), _pattern_test(probe, F.col("exclude"))).alias("e"),
     )
-    checks.agg(F.count_if(F.col("i").isNotNull() | F.col("e").isNotNull())).first()
+    # Counted apart: an "or" would not compile the second pattern once the first has answered.
+    checks.agg(F.count_if("i"), F.count_if("e")).first()
 
 
 def match_watchlist(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Test each candidate's 'model name' text against its rule's include and exclude.
 
     Both are case-insensitive regular expressions found anywhere in the text; a null or
-    empty pattern imposes nothing; a pattern that does not compile fails the job.
+    empty pattern imposes nothing. All patterns are compiled first, so one that does not compile
+    fails the job even if no candidate would ever be held against it.
     """
+    validate_rule_patterns(rules)
     r = rules.select("priority", F.col("include").alias("_inc"), F.col("exclude").alias("_exc"))
     joined = candidates.join(r, "priority")
     text = F.concat_ws(

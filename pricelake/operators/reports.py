@@ -239,12 +239,17 @@ def listing_report(listings: DataFrame, base_url: str = formats.LISTING_BASE_URL
     )
 
 
-def price_change_report(recent: DataFrame, base_url: str = formats.LISTING_BASE_URL) -> DataFrame:
-    """Export table of recent price changes, formatted for people: day, product, price before
-    and now, difference, change and a link to the offer. Missing text is an em dash."""
-    return recent.select(
-        "change_date",
-        F.coalesce("product_name", F.lit(formats.MISSING)).alias("product"),
+def price_change_report(recent: DataFrame, groups: DataFrame | list[str] | None = None, base_url: str = formats.LISTING_BASE_URL) -> DataFrame:
+    """Export table of recent price changes, formatted for people: day and month, product, price
+    before and now, difference, change and a link to the offer.
+
+    Only products of the watch ``groups`` are listed, by default of any group; a product without
+    a group never is. Missing numbers are an em dash.
+    """
+    chosen = recent.where("search is not null") if groups is None else _in_groups(recent, groups)
+    return chosen.select(
+        F.date_format("change_date", "dd/MM").alias("date"),
+        F.col("product_name").alias("product"),
         formats.money_text(F.col("previous_price")).alias("before"),
         formats.money_text(F.col("new_price")).alias("now"),
         formats.money_text(F.col("change_amount")).alias("difference"),

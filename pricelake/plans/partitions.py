@@ -6,10 +6,11 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pricelake.session import materialize
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -83,14 +84,11 @@ def empty_dates(spark: SparkSession, path: str, schema: T.StructType, dates: Ite
 def replace_dates(df: DataFrame, path: str, schema: T.StructType, stored: Iterable[dt.date],
                   column: str = "snapshot_date") -> None:
     """Replace the dates of ``df`` in the table at ``path``, and empty those of the ``stored``
-    dates that ``df`` has no rows for. The rows are computed once: they are counted per
-    stored date while they are written."""
+    dates that ``df`` has no rows for. With stored dates, the rows are written aside first, so
+    that they are computed once although their dates are read before the table is touched."""
     stored = sorted(set(stored))
-    if not stored:
-        overwrite_dates(df, path, column)
-        return
-    seen = Observation()
-    counted = df.observe(seen, *[F.count_if(F.col(column) == F.lit(d)).alias(d.isoformat()) for d in stored])
-    overwrite_dates(counted, path, column)
-    counts = seen.get
-    empty_dates(df.sparkSession, path, schema, [d for d in stored if not counts[d.isoformat()]], column)
+    if stored:
+        df = materialize(df, "fresh-dates")
+        present = {r[0] for r in df.select(column).distinct().collect()}
+        empty_dates(df.sparkSession, path, schema, [d for d in stored if d not in present], column)
+    overwrite_dates(df, path, column)

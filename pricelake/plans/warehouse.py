@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.operators import gold, history, silver
-from pricelake.operators.quality import ERROR, WARN, checks_for, run_checks
+from pricelake.operators.quality import DECLARED_CHECKS, ERROR, WARN, checks_for, run_checks
 from pricelake.plans import partitions
 from pricelake.plans.incremental import LOOKBACK_DAYS, load_listings
 
@@ -51,9 +51,9 @@ MODELS = [
 ]
 
 
-def _failures(spark: SparkSession, table: str, tables: dict[str, DataFrame]) -> tuple[int, int]:
+def _failures(table: str, tables: dict[str, DataFrame], severities: Mapping[str, str]) -> tuple[int, int]:
     runnable = [
-        c for c in checks_for(table)
+        replace(c, severity=severities.get(c.name, c.severity)) for c in checks_for(table)
         if (c.parent is None or c.parent[0] in tables) and all(n in tables for n in c.needs)
     ]
     if not runnable:
@@ -64,7 +64,8 @@ def _failures(spark: SparkSession, table: str, tables: dict[str, DataFrame]) ->
 
 
 def build_warehouse(spark: SparkSession, bronze: DataFrame, tracked: DataFrame, path: str,
-                    full_refresh: bool = False, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+                    full_refresh: bool = False, lookback_days: int = LOOKBACK_DAYS,
+                    severities: Mapping[str, str] | None = None) -> DataFrame:
     """Write the warehouse under ``path`` and report one row per written table.
 
     Listings load incrementally (unless ``full_refresh`` or on the first build); the other
@@ -72,14 +73,21 @@ def build_warehouse(spark: SparkSession, bronze: DataFrame, tracked: DataFrame,
     checks run right after it is written, against the tables read back from disk; a table
     whose inputs failed an error-level check is skipped, and so are its dependants.
     Rebuilding on the same inputs writes the same tables.
+
+    ``severities`` maps names of checks to "error" or "warn" and overrides their declared level,
+    so that a build goes on although known faults of the data are still counted.
     """
+    severities = severities or {}
+    unknown = severities.keys() - {c.name for c in DECLARED_CHECKS} | set(severities.values()) - {ERROR, WARN}
+    if unknown:
+        raise ValueError(f"unknown checks or severities: {sorted(unknown)}")
     tables: dict[str, DataFrame] = {}
     failed: set[str] = set()
     summary: list[tuple] = []
 
     def record(name: str, df: DataFrame) -> None:
         tables[name] = df
-        errors, warns = _failures(spark, name, tables)
+        errors, warns = _failures(name, tables, severities)
         summary.append((name, df.count(), errors, warns, errors == 0))
         if errors:
             failed.add(name)

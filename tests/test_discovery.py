@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pricelake.operators import discovery
 from pricelake.schemas import AVAILABILITY, TRACKED_PRODUCTS, WATCH_PINS, WATCH_RULES
 from tests.builders import attr, bronze, detail_response, items_response, listing, search_response, ts
@@ -244,3 +246,11 @@ def test_refresh_replaces_registry_only_when_due(spark, tables_root, tmp_path):
     chosen = {r.product_id: r.search for r in t.selection.collect()}
     assert {r.product_id: r.search for r in rows} == chosen
     assert {(r.refreshed_at.replace(tzinfo=None), r.watchlist_fingerprint) for r in rows} == {(now.replace(tzinfo=None), "new-fp")}
+
+
+@pytest.mark.parametrize("rule", [("nothing", "("), ("[", None)])
+def test_a_broken_pattern_fails_even_if_nothing_is_held_against_it(spark, rule):
+    rules = spark.createDataFrame([(1, "r", "q", None, None, *rule)], WATCH_RULES)
+    candidates = spark.createDataFrame([], "priority long, rule_name string, rank int, product_id string, name string, domain_id string, model string")
+    with pytest.raises(Exception, match="(?i)pattern|regex"):
+        discovery.match_watchlist(candidates, rules).collect()

@@ -5,6 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.operators import analytics, gold, history, quality, reports, runlog, silver
 from tests.builders import (DRILL, DRILL_A, DRILL_B, KETTLE, KETTLE_A, LAMP, LAMP_A, MON, NEXT_MON, THU, golden_bronze,
@@ -96,8 +97,12 @@ def test_price_changes_and_their_reports(w):
     assert tuple(both) == (1, 1, 5.0) and tuple(tools) == (1, 0, -10.0)
     per_day = {(r.change_date, r.direction): r.changes for r in reports.changes_per_day(w["recent"], ["tools", "home"]).collect()}
     assert per_day == {(NEXT_MON, "drop"): 1, (NEXT_MON, "rise"): 1}
-    first = reports.price_change_report(w["recent"], "https://shop.test").first()
-    assert tuple(first) == (NEXT_MON, "Taladro Percutor, 13mm 650w", "$ 80.000", "$ 72.000", "-$ 8.000", "-10,0 %", "https://shop.test/MLA-93")
+    listed = [tuple(r) for r in reports.price_change_report(w["recent"], base_url="https://shop.test").collect()]
+    assert len(listed) == 2 and reports.price_change_report(w["recent"], ["home"]).count() == 1
+    ungrouped = w["recent"].withColumn("search", F.lit(None).cast("string")).withColumn("product_name", F.lit(None).cast("string"))
+    assert reports.price_change_report(ungrouped).count() == 0
+    assert reports.price_change_report(ungrouped.withColumn("search", F.lit("x"))).first().product is None
+    assert listed[0] == ("09/02", "Taladro Percutor, 13mm 650w", "$ 80.000", "$ 72.000", "-$ 8.000", "-10,0 %", "https://shop.test/MLA-93")
 
 
 def test_dashboard_queries(w):

@@ -218,6 +218,22 @@ def test_warehouse_on_landed_tables_skips_what_failed_listings_feed(spark, table
     assert out["stg_products"].passed and out["dim_product"].passed
 
 
+def test_warehouse_goes_on_where_severities_are_lowered(spark, tables_root):
+    import os
+
+    import pytest
+
+    from pricelake.plans import jobs
+
+    base = os.path.join(tables_root, "sf0.001")
+    out = {r.table_name: r for r in jobs.build_warehouse(spark, base).collect()}
+    assert len(out) == 9 and all(r.passed and r.error_failures == 0 for r in out.values())
+    assert out["stg_listing_prices"].warn_failures > 0
+    t = jobs.Tables(spark, base)
+    with pytest.raises(ValueError):
+        build_warehouse(spark, t.bronze, t.tracked, "unused", severities={"not_null:no_table.price": "warn"})
+
+
 def test_loads_ask_the_file_system_of_the_path(spark, tmp_path):
     """With a path like file:/x, an old row that lands late stays out and an emptied date is emptied."""
     path = f"file:{tmp_path}/listings"
