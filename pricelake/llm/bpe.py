@@ -139,16 +139,35 @@ def is_word(chunk: str) -> bool:
     return chunk.isalpha() or (chunk[:1] == " " and chunk[1:].isalpha())
 
 
+# A single space between other characters always starts a new word.
+CUT, UNEVEN = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s | \s")
+ASCII_UNEVEN = [pair for c in " \t\n\v\f\r\x1c\x1d\x1e\x1f" for pair in (f"{c} ", f" {c}")]
+
+
+def _uneven(text: str) -> bool:
+    """Whether some space stands at an end of the text or beside other white space."""
+    if text[:1] == " " or text[-1:] == " ":
+        return True
+    return any(pair in text for pair in ASCII_UNEVEN) if text.isascii() else bool(UNEVEN.search(text))
+
+
+def text_chunks(text: str) -> Iterator[list[str]]:
+    """Chunks of a text that can be encoded apart: the first as it stands, the others without the
+    space before them. A very long text comes in several lists."""
+    at = 0
+    while at is not None:
+        cut = CUT.search(text, at + CHARACTERS) if len(text) - at > CHARACTERS else None
+        piece = text[at : cut.start() if cut else None]
+        at = cut.start() if cut else None
+        yield CUT.split(piece) if _uneven(piece) else piece.split(" ")
+
+
 class WordEncoder:
     """Encodes whole texts word by word and remembers words it has seen.
 
     ``encode`` gives the ids, as bytes, of each of a list of words.
     """
 
-    # A single space between other characters always starts a new word.
-    CUT, UNEVEN = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s | \s")
-    ASCII_UNEVEN = [pair for c in " \t\n\v\f\r\x1c\x1d\x1e\x1f" for pair in (f"{c} ", f" {c}")]
-
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
         self.words: dict[str, bytes] = {}
@@ -160,7 +179,7 @@ class WordEncoder:
         size = 0
         for text in texts:
             held.append([])
-            for part in self._parts(text):
+            for part in text_chunks(text):
                 held[-1].append(part)
                 size += len(part)
                 if size > WORDS_AT_ONCE:
@@ -170,21 +189,6 @@ class WordEncoder:
                     held, size = [[last]], 0
         yield from self._encoded(held)
 
-    def _parts(self, text: str) -> Iterator[list[str]]:
-        """Chunks of a text: the first as it stands, the others without the space before them."""
-        at = 0
-        while at is not None:
-            cut = self.CUT.search(text, at + CHARACTERS) if len(text) - at > CHARACTERS else None
-            piece = text[at : cut.start() if cut else None]
-            at = cut.start() if cut else None
-            yield self.CUT.split(piece) if self._uneven(piece) else piece.split(" ")
-
-    def _uneven(self, text: str) -> bool:
-        """Whether some space stands at an end of the text or beside other white space."""
-        if text[:1] == " " or text[-1:] == " ":
-            return True
-        return any(pair in text for pair in self.ASCII_UNEVEN) if text.isascii() else bool(self.UNEVEN.search(text))
-
     def _encoded(self, held: list[list[list[str] | bytes]]) -> list[bytes]:
         parts = [p for text in held for p in text if isinstance(p, list)]
         new = list(set().union(*(p[1:] for p in parts)) - self.chunks.keys())

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,13 +22,50 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.bpe import WordEncoder
+from pricelake.llm.bpe import is_word, split_chunk, text_chunks
 from pricelake.session import materialize
 
 END_ID = 0
+# Chunks whose ids a task remembers.
+REMEMBERED = 500_000
 MANIFEST = "part long, path string, width int, documents long, without_id long, tokens long"
 
 
+class KnownChunks(dict):
+    """Ids of the chunks that stand after single spaces, each encoded when first looked up.
+
+    The key is the chunk without its space. A chunk of several words is put together from theirs,
+    which it shares with other chunks. Past ``REMEMBERED`` entries, new ones are encoded each time;
+    frequent ones are met early and stay.
+    """
+
+    def __init__(self, word: Callable[[str], bytes]):
+        super().__init__()
+        self.word = word
+        self.starts: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.word(f" {chunk}") if chunk.isalpha() else self.of(f" {chunk}")
+        if len(self) < REMEMBERED:
+            self[chunk] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        """Ids of a text as it stands."""
+        words = (text,) if is_word(text) else split_chunk(text)
+        return self.word(text) if len(words) == 1 else b"".join(map(self._part, words))
+
+    def _part(self, word: str) -> bytes:
+        if word[0] == " " and len(word) > 1:
+            return self[word[1:]]
+        ids = self.starts.get(word)
+        if ids is None:
+            ids = self.word(word)
+            if len(self.starts) < REMEMBERED:
+                self.starts[word] = ids
+        return ids
+
+
 class LibraryEncoder:
     """Encodes texts with the ``tokenizers`` library, given a tokenizer's JSON.
 
@@ -50,25 +87,24 @@ class LibraryEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.code = "H" if self.width == 2 else "I"
         # Byte-level vocabularies spell each byte as a visible character: itself if it is one, else the next from 256 on.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.spelled = np.arange(256, dtype="<u2")
-        self.spelled[[b for b in range(256) if b not in visible]] = np.arange(256, 512 - len(visible))
-        self.encoder = WordEncoder(self._words)
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        # No UTF-8 text holds the byte FF, so it can keep the words apart while all are spelled at once.
-        raw = np.frombuffer("\udcff".join(words).encode("utf-8", "surrogateescape"), np.uint8)
-        model, code = self.tokenizer.model.tokenize, self.code
-        spelled = self.spelled[raw].tobytes().decode("utf-16-le").split("\xff")
-        return [array(code, [t.id for t in model(w)]).tobytes() for w in spelled]
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.spelled = dict(zip([b for b in range(256) if b not in visible], range(256, 512), strict=False))
+        self.known = KnownChunks(self._word)
+
+    def _word(self, word: str) -> bytes:
+        spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.spelled)
+        return array(self.code, [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def _by_word(self, text: str) -> bytes:
+        parts = [self.known.of(first) + b"".join(map(self.known.__getitem__, rest)) for first, *rest in text_chunks(text)]
+        return parts[0] if len(parts) == 1 else b"".join(parts)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        whole = [not self.by_word or any(t in text for t in self.added) for text in texts]
-        rest = self.encoder(t for t, w in zip(texts, whole, strict=True) if not w)
-        for text, alone in zip(texts, whole, strict=True):
-            yield array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if alone else next(rest)
+        for text in texts:
+            if self.by_word and not any(t in text for t in self.added):
+                yield self._by_word(text)
+            else:
+                yield array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = END_ID) -> DataFrame:
