@@ -65,7 +65,8 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE, sample: int = S
     # A hash first thins frequent languages to about twice the sample, so that ranking stays small.
     counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
     share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    thinned = labelled.select("lang", "doc_id").join(counts, "lang").where(share * F.col("documents") <= 2 * sample)
+    # One row per language, broadcast so that rows are thinned before any of them moves.
+    thinned = labelled.select("lang", "doc_id").join(F.broadcast(counts), "lang").where(share * F.col("documents") <= 2 * sample)
     chosen = thinned.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
     texts = labelled.join(broadcast_if_small(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"])
 

@@ -63,19 +63,29 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages written to WARC archives and read back as captures."""
-    records = warc.read_records(warc.write_archives(read_table(spark, tables_dir, "pages"), _folder(spark, "warc")))
-    # Only the notes' contents are needed here; written once, the archives are not parsed again for each join.
-    notes = F.when(F.col("record_type") == "metadata", F.col("payload"))
-    records = materialize(records.withColumn("payload", notes), "warc-records")
+    return pages_in(warc.read_records(warc.write_archives(read_table(spark, tables_dir, "pages"), _folder(spark, "warc"))))
+
+
+def pages_in(records: DataFrame) -> DataFrame:
+    """The pages of archived records, with length and digest of each payload as it was read. A
+    revisit has those of the response that it refers to, and nulls if that is missing."""
+    body = F.when(F.col("record_type") == "response", F.col("payload"))
+    # Measured once and written without the bodies, so that the archives are not parsed again for each join.
+    measured = records.select(
+        "record_id", "record_type", "concurrent_to", "refers_to", "target_uri", "payload_digest",
+        F.when(F.col("record_type") == "metadata", F.col("payload")).alias("payload"), F.octet_length(body).cast("long").alias("size"), F.sha1(body).alias("sha1"),
+    )
+    measured = materialize(measured, "warc-records")
     about = F.str_to_map(F.trim(F.col("metadata.payload").cast("string")), F.lit("\r\n"), F.lit(": "))
-    found = warc.captures(records).select(
-        "record_id", "response.record_type", "response.refers_to", F.substring("response.payload_digest", 6, 32).alias("payload_digest"), about.alias("about")
+    named = warc.captures(measured).select("record_id", "response.record_type", F.coalesce("response.refers_to", "record_id").alias("kept_in"), about.alias("about"))
+    pages = named.select("record_id", "record_type", "kept_in", F.expr("try_cast(about['page-id'] as long)").alias("page_id"))
+    bodies = measured.where("record_type = 'response'").select("record_id", "size", "sha1").dropDuplicates(["record_id"])
+    kept = pages.where("record_type = 'response'").select("record_id", F.col("page_id").alias("original")).dropDuplicates(["record_id"])
+    kept = kept.join(bodies, "record_id").withColumnRenamed("record_id", "kept_in")
+    return pages.join(kept, "kept_in", "left").select(
+        "page_id", F.col("size").alias("payload_bytes"), warc.base32(F.col("sha1")).alias("payload_digest"), "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to"),
     )
-    number = lambda name: F.expr(f"try_cast(about['{name}'] as long)")
-    pages = found.select("record_id", number("page-id").alias("page_id"), number("payload-bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
-    # A revisit names the response's record; its page is the one with that record.
-    named = pages.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original")).dropDuplicates(["refers_to"])
-    return pages.join(named, "refers_to", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

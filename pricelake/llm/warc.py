@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.session import materialize
@@ -41,6 +41,19 @@ def _payload():
     return F.coalesce(F.col("html"), F.lit("")).cast("binary")
 
 
+BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+
+
+def base32(sha1_hex: Column) -> Column:
+    """A SHA-1 given in hexadecimal as WARC headers state it, in upper-case base 32."""
+    letters = []
+    for at in range(1, 41, 5):
+        # Five hexadecimal digits are 20 bits and so four letters.
+        bits = F.conv(F.substring(sha1_hex, at, 5), 16, 10).cast("int")
+        letters += [F.substring(F.lit(BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1)) for shift in (15, 10, 5, 0)]
+    return F.concat(*letters)
+
+
 def _record(kind: str, record_id: str, uri: str, date: str, block: bytes, mime: str, **fields: str) -> bytes:
     head = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Target-URI": uri, "Content-Type": mime}
     head |= {name.replace("_", "-"): value for name, value in fields.items()} | {"Content-Length": str(len(block))}

@@ -5,9 +5,10 @@ import hashlib
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pricelake.llm import embeddings, queries
+from pricelake.llm import embeddings, queries, warc
 
 
 def test_captures_round_trip_with_revisits(spark, tmp_path):
@@ -24,6 +25,20 @@ def test_captures_round_trip_with_revisits(spark, tmp_path):
         assert (got[k].payload_bytes, got[k].payload_digest, got[k].record_type, got[k].refers_to) == expected
 
 
+def test_pages_are_measured_as_read(spark, tmp_path):
+    """A body damaged in the archive shows, in the response and in what revisits it."""
+    rows = [(1, "http://a.test", "same"), (2, "http://b.test", "same"), (3, "http://c.test", "other é")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = warc.read_records(warc.write_archives(pages, f"file:{tmp_path}/warc"))
+    html = {r.payload.decode() for r in records.where("record_type = 'response'").collect()}
+    assert html == {"same", "other é"}
+    damaged = records.withColumn("payload", F.when(F.col("payload") == F.lit(b"same"), F.lit(b"sam")).otherwise(F.col("payload")))
+    got = {r.page_id: (r.payload_bytes, r.payload_digest, r.refers_to) for r in queries.pages_in(damaged).collect()}
+    digest = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("sam", "other é")}
+    assert got == {1: (3, digest["sam"], 2), 2: (3, digest["sam"], None), 3: (8, digest["other é"], None)}
+    assert queries.pages_in(warc.read_records(warc.write_archives(pages.limit(0), f"file:{tmp_path}/none"))).collect() == []
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((40, 16))
