@@ -8,6 +8,7 @@ reported as severity.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ MIN_DOCUMENTS = 2
 HASH_BITS = 20
 # Lengths in bytes of the word beginnings that are features of their own.
 BEGINNINGS = range(3, 11)
-# Words are told apart by so many first bytes and their length.
+# Bytes of words that are hashed for all words together; longer words are hashed on one by one.
 WORD_BYTES = 32
 # Bytes of text whose features are computed at once.
 TEXT_BYTES = 2_000_000
@@ -54,6 +55,9 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashed[live] = h = h ^ h >> np.uint64(29)
         if k + 1 in BEGINNINGS:
             found.append(number(live, h))
+    for word in live[length[live] > WORD_BYTES]:
+        rest = joined[start[word] + WORD_BYTES : start[word] + length[word]].tobytes()
+        hashed[word] ^= np.uint64(int.from_bytes(hashlib.blake2b(rest, digest_size=8).digest(), "little"))
     found.append(number(slice(None), (hashed ^ length.astype(np.uint64)) * odd))
     keys, times = np.unique(np.concatenate(found), return_counts=True)
     return (keys >> bits).astype(np.int64), (keys & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int32), times

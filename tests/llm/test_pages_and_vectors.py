@@ -68,3 +68,8 @@ def test_pipeline_keeps_columns_and_drops_repeats(spark, tables_root):
     assert 0 < len(rows) < docs.count() and len({r.text for r in rows}) == len(rows)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), tables).count() == 0
+
+
+def test_pipeline_keeps_documents_of_a_corpus_without_languages(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "plain words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, rows, str(tmp_path)).count() == 2

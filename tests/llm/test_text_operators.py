@@ -139,6 +139,13 @@ def test_toxicity_is_found_by_beginnings_with_ever_new_endings(spark):
     assert np.mean([found[k] == (k % 3 == 0) for k in range(400, 600)]) > 0.95
 
 
+def test_long_words_are_told_apart_to_their_end():
+    texts = [toxicity.folded("я" * 40 + end) for end in ("аб", "вг", "аб")]
+    text, feature, _ = toxicity.features(texts)
+    first, second, third = (set(feature[text == k]) for k in range(3))
+    assert first == third and len(first ^ second) == 2
+
+
 @pytest.fixture(scope="module")
 def odd_texts():
     rng = random.Random(5)
