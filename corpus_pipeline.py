@@ -33,8 +33,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus is labelled with."""
-    found = language.identify(docs, language.language_profiles(docs))
+    """Documents in one of the languages that the corpus is labelled with. Without labels all stay."""
+    profiles = language.language_profiles(docs)
+    if not profiles:
+        return docs
+    found = language.identify(docs, profiles)
     return _keep(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("fit") >= MIN_LANGUAGE_FIT)))
 
 
