@@ -198,10 +198,10 @@ def select_tracked_products(
 
     A rule walks at most its first 3 x quota matches by rank; a claimed match is skipped, an
     unclaimed one is claimed and taken if its availability probe is 200. Rule n depends on
-    what rules before it claimed, so the walk is computed for all rules at once and
-    repeated until the claims stop changing: after pass k the first k rules are exact, and
-    a pass that changes nothing is the greedy result. Each pass is written to the shared
-    checkpoint folder, which keeps every plan short.
+    what rules before it claimed, so the walk is computed for all rules at once and then
+    repeated for those rules whose candidates an earlier rule has claimed or given up since.
+    After pass k the first k rules are exact; when no rule is left to repeat, the result is the
+    greedy one. Each pass is written to the shared checkpoint folder, which keeps every plan short.
     """
     spark = matched.sparkSession
     pinned_ids = refs.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
@@ -224,15 +224,19 @@ def select_tracked_products(
         )
     )
     cands = materialize(cands, "discovery-candidates")
-    claims = spark.createDataFrame([], "product_id string, priority bigint")
-    walk = None
+    claim = ["product_id", "priority"]
+    walk = materialize(_rule_walk(cands, spark.createDataFrame([], "product_id string, priority bigint")), "discovery-walk")
+    changed = walk.select(claim)
     while True:
-        walk = materialize(_rule_walk(cands, claims), "discovery-walk")
-        new_claims = walk.select("product_id", "priority")
-        changed = new_claims.exceptAll(claims).count() + claims.exceptAll(new_claims).count()
-        claims = new_claims
-        if changed == 0:
+        # Only rules after a changed claim that rank the same product can walk differently now.
+        later = cands.select(claim).join(changed.withColumnRenamed("priority", "by"), "product_id").where("priority > by")
+        affected = materialize(later.select("priority").distinct(), "discovery-rules")
+        if not affected.limit(1).count():
             break
+        again = materialize(_rule_walk(cands.join(affected, "priority", "left_semi"), walk.select(claim)), "discovery-walk")
+        before, now = walk.join(affected, "priority", "left_semi").select(claim), again.select(claim)
+        changed = materialize(before.exceptAll(now).unionAll(now.exceptAll(before)), "discovery-changes")
+        walk = materialize(walk.join(affected, "priority", "left_anti").unionByName(again), "discovery-walk")
     taken = walk.filter(F.col("avail"))
     names = latest_details(bronze).select("product_id", F.col("detail_name").alias("_detail_name"))
     picked = taken.join(names, "product_id", "left").select(

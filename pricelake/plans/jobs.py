@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import analytics, catalog, discovery, gold, history, market, offers, quality, reports, runlog, silver
-from pricelake.plans import lookback, refresh, warehouse
-from pricelake.session import checkpoint_dir, configure, materialize
+from pricelake.plans import compare, lookback, refresh, warehouse
+from pricelake.session import LOCAL_TZ, checkpoint_dir, configure, materialize
 from pricelake.sources import bronze as bronze_io
 from pricelake.sources.tables import read_table
 
@@ -670,3 +670,23 @@ def seller_reach(spark: SparkSession, base: str) -> DataFrame:
 def same_product_groups(spark: SparkSession, base: str) -> DataFrame:
     """Catalog entries grouped by the product they describe."""
     return catalog.same_product_groups(Tables(spark, base).products)
+
+
+def _build(spark: SparkSession, base: str, landed_before: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The nine warehouse tables from the responses that had landed before an instant."""
+    t = Tables(spark, base)
+    if landed_before is not None:
+        t.bronze = t.bronze.where(F.col("loaded_at") < F.lit(landed_before))
+    t.listings = materialize(silver.stg_listing_prices(t.bronze), "listings")
+    t.products, t.scd = materialize(t.products, "products"), materialize(t.scd, "history")
+    return {
+        "stg_listing_prices": t.listings, "stg_products": t.products, "scd_listing_prices": t.scd, "dim_product": t.dim_product, "dim_seller": t.dim_seller,
+        "fct_listing_daily": t.facts, "fct_product_daily": t.daily, "fct_price_changes": t.changes, "mart_weekly_movers": t.weekly,
+    }
+
+
+def compare_builds(spark: SparkSession, base: str) -> DataFrame:
+    """What the newest day's landings changed in every warehouse table: a build from what had landed
+    by local midnight at the start of the latest date against a build from everything."""
+    newest = Tables(spark, base).bronze.select(F.to_utc_timestamp(F.max("snapshot_date").cast("timestamp"), LOCAL_TZ)).first()[0]
+    return compare.compare_builds(_build(spark, base, newest), _build(spark, base))

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from pricelake.operators import discovery, gold, history, quality, reports, silver
-from tests.builders import golden_bronze, golden_tracked
+from tests.builders import attr, bronze, detail_response, golden_bronze, golden_tracked, items_response, ts
 
 D = Decimal
 
@@ -177,3 +177,56 @@ def test_quality_report_counts_equal_the_standalone_checks(spark, tables_root):
         tables["fct_listing_daily"], "seller_id", tables["dim_seller"], "seller_id").count()
     assert report["unique:api_responses.id"] == quality.check_unique(tables["api_responses"], "id").count()
     assert report["scd_coverage:scd_listing_prices"] == quality.check_scd_coverage(lst, tables["scd_listing_prices"]).count()
+
+
+def test_trends_with_missing_zero_and_skipped_prices(spark):
+    """Made up for the test: one product rises over a gap, the others lack a usable first or last price."""
+    day = lambda n: dt.date(2026, 1, n)
+    prices = {"up": {1: 80, 4: None, 9: 100}, "zero": {1: 0, 2: 5}, "open": {1: 10, 2: None}, "late": {3: None, 5: 7}, "one": {2: 3}}
+    rows = [(day(d), p, p.title(), "g", None if v is None else Decimal(v)) for p, found in prices.items() for d, v in found.items()]
+    grid = spark.createDataFrame(rows, "snapshot_date date, product_id string, display_name string, search string, min_price decimal(14,2)").repartition(5)
+    found = {r.product_id: ([None if p is None else int(p) for p in r.prices], r.last_price and int(r.last_price), r.trend_pct and round(r.trend_pct, 6)) for r in reports.product_trends(grid).collect()}
+    assert found == {"up": ([80, None, 100], 100, 25.0), "zero": ([0, 5], 5, None), "open": ([10, None], None, None), "late": ([None, 7], 7, None), "one": ([3], 3, 0.0)}
+
+
+def test_health_of_recent_runs(spark):
+    at = lambda hour, minute=0: dt.datetime(2026, 1, 5, hour, minute)
+    rows = [(at(1), "success", 10), (at(2), "success", 40), (at(3), "failed", 900), (at(4), "success", 20), (at(5), "running", None)]
+    runs = spark.createDataFrame(rows, "started_at timestamp, status string, duration_s long")
+    r = reports.run_health(runs, at(16, 30)).first()
+    assert (r.last_success_at, r.hours_since, r.success_rate, r.median_duration_s, r.stale) == (at(4), 12.5, 0.75, 20.0, False)
+    assert reports.run_health(runs, at(16), stale_hours=11.5).first().stale
+    nothing = reports.run_health(runs.where("status = 'running'"), at(16)).first()
+    assert tuple(nothing) == (None, None, None, None, False)
+
+
+def test_headlines_take_each_products_latest_day(spark):
+    schema = "product_id string, snapshot_date date, min_price int, min_price_change_pct int, median_price int, sellers int, price_gap_pct int, max_price int"
+    rows = [("A", dt.date(2026, 1, 2), 9, -10, 11, 3, 5, 20), ("A", dt.date(2026, 1, 1), 10, None, 12, 4, 6, 21), ("B", dt.date(2026, 1, 1), None, None, None, 1, None, None)]
+    found = sorted(map(tuple, reports.product_headlines(spark.createDataFrame(rows, schema)).collect()))
+    assert found == [rows[0], rows[2]]
+
+
+def test_price_series_have_one_row_per_line_and_day(spark):
+    schema = "snapshot_date date, min_price int, median_price int, max_price int, sellers int"
+    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    found = reports.price_series_long(spark.createDataFrame([(first, 5, 8, 12, 3), (second, None, 9, 13, 4)], schema)).collect()
+    low, middle = reports.CHEAPEST_SERIES, reports.MEDIAN_SERIES
+    assert {tuple(r) for r in found} == {(first, low, 5, 12, 3), (first, middle, 8, 12, 3), (second, low, None, 13, 4), (second, middle, 9, 13, 4)}
+
+
+def test_first_attribute_of_an_id_wins(spark):
+    found = [attr("MODEL", "One"), attr("MODEL", "Two"), attr("RAM", None), attr("RAM", "8 GB"), attr("brand", "x")]
+    rows = [detail_response(1, "r", "P", ts(1), "Name", found), detail_response(2, "r", "Q", ts(1), "Name", [])]
+    one, none = silver.catalog_attributes(bronze(spark, rows)).orderBy("id").collect()
+    assert (one.model, one.ram, one.brand, one.color) == ("One", None, None, None)
+    assert (none.product_id, none.model) == ("Q", None)
+
+
+def test_each_reason_for_quarantine(spark):
+    """Made up for the test: bodies that are missing, cut off, or lack the expected field."""
+    bodies = {1: '{"results": [{"item_id": "A"', 2: '{"paging": {}}', 3: '{"results": []}'}
+    rows = [items_response(k, "r", "P", ts(k), payload=body) for k, body in bodies.items()]
+    rows += [items_response(4, "r", "P", ts(4))[:8] + (None,), items_response(5, "r", "P", ts(5), status=500, payload="not read")]
+    found = {r.id: r.reason for r in silver.unparsable_responses(bronze(spark, rows)).collect()}
+    assert found == {1: "not_json", 2: "missing_field", 4: "null"}
