@@ -90,50 +90,55 @@ def contamination(
 
     key = ["doc_id", "text_key"]
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    # Only positions and hashes go through this join, never a document's words. A position without a
+    # shingle gets a hash of its own, as nulls would all meet in one task.
+    at = _corpus_grams(keyed, sizes, *key).withColumn("gram", F.coalesce("gram", F.xxhash64("text_key", "pos")))
     start = F.col("pos") - F.col("offset")
-    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    same = F.when(fits, F.slice("words", F.when(fits, start + 1).otherwise(1), F.col("length")) == F.col("window"))
+    fits = F.coalesce((start >= 0) & (start + F.col("length") <= F.col("n_words")), F.lit(False))
     # The left join keeps each document's first position, so clean documents need no second read.
     placed = (
-        _corpus_grams(keyed, sizes, *key)
+        at.select(*key, "n_words", "pos", "gram")
         .join(prefix, "gram", "left")
-        .withColumn("hit", F.coalesce(same, F.lit(False)))
-        .where(F.col("hit") | F.coalesce(F.col("pos") == 0, F.lit(True)))
-        .select(
-            *key,
-            "n_words",
-            F.when(F.col("hit"), F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("span"),
-            F.when(F.col("hit"), F.col("items")).alias("items"),
-        )
-    )
-    merged = F.aggregate(
-        F.array_sort("spans"),
-        F.expr("cast(array() as array<struct<start:int,end:int>>)"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= s["start"]),
-            F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(
-                    F.struct(
-                        F.get(done, F.size(done) - 1)["start"].alias("start"),
-                        F.greatest(F.get(done, F.size(done) - 1)["end"], s["end"]).alias("end"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return (
-        placed.groupBy(*key)
+        .where(fits | F.coalesce(F.col("pos") == 0, F.lit(True)))
+        .groupBy(*key)
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
-            F.collect_set("span").alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.collect_set(F.when(fits, F.struct(start.alias("start"), "length", "window", "items"))).alias("places"),
         )
-        .withColumn("spans", merged)
-        .withColumn("n_hit", covered)
+    )
+    placed = materialize(placed, "benchmark-places")
+    hits = _verified(keyed, placed.where(F.size("places") > 0))
+    clean = placed.where(F.size("places") == 0).select(*key, "n_words", F.slice("places", 1, 0).alias("hits"))
+    # Sorted positions of all hit words; a span starts or ends where a neighbour is missing.
+    listed = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
+    covered, last = F.col("covered"), F.size("covered") - 1
+    starts = F.filter("covered", lambda p, i: (i == 0) | (F.get(covered, i - 1) < p - 1))
+    ends = F.transform(F.filter("covered", lambda p, i: (i == last) | (F.get(covered, i + 1) > p + 1)), lambda p: p + 1)
+    n_hit = F.size("covered").cast("long")
+    return (
+        clean.unionByName(hits)
+        .select("doc_id", "n_words", F.array_sort(F.array_distinct(listed)).alias("covered"), F.col("hits.items").alias("items"))
         .select(
-            "doc_id", "n_words", "n_hit", "items", "spans",
-            ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(max_share).cast("decimal(9,6)") * F.col("n_words"))).alias("contaminated"),
+            "doc_id", "n_words", n_hit.alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
+            F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"),
+            ((n_hit > 0) & (n_hit >= F.lit(max_share).cast("decimal(9,6)") * F.col("n_words"))).alias("contaminated"),
         )
     )
+
+
+def _verified(keyed: DataFrame, placed: DataFrame) -> DataFrame:
+    """``hits``: those of a document's ``places`` where the window's words really stand.
+
+    Each document meets its places once, whatever their number.
+    """
+    same_text = (F.col("d.text_key") == F.col("p.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
+    read = (
+        keyed.alias("d").join(placed.alias("p"), same_text)
+        .select("p.doc_id", "p.text_key", "places", words(F.col("text")).alias("words"))
+    )
+    stands = F.filter("places", lambda p: F.slice("words", p["start"] + 1, p["length"]) == p["window"])
+    # Both columns use the array of words, which keeps Spark from splitting the text once per place.
+    return read.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), stands.alias("hits")).dropDuplicates(
+        ["doc_id", "text_key"]
+    )

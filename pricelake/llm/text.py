@@ -9,8 +9,9 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII characters other than digits and lower-case letters; every other character is part of a word.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# A table is broadcast only up to this many rows; a larger one is joined by its key.
+# A table is broadcast only up to this many rows and bytes of JSON; a larger one is joined by its key.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 # Rows hold whole documents, so Python tasks get this many at a time.
 ROWS_AT_ONCE = 1000
@@ -53,9 +54,11 @@ def word_positions(docs: DataFrame, *keep: str) -> DataFrame:
     ).drop("word")
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting; above the limit Spark plans a join by key."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring; above either limit Spark plans a join by key."""
+    measured = df.limit(rows + 1).select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    n, total = measured.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return F.broadcast(df) if n <= rows and total <= size else df
 
 
 def held_out(doc_id: Column) -> Column:

@@ -33,12 +33,25 @@ def sentence(rng, n, vocabulary=200):
 ODD = [None, "", " \n", "İstanbul ŞEHİR", "a", "a"]
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def joined_both_ways(request, spark, monkeypatch):
+    """Once as planned for a small benchmark, once as for one that is too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    if request.param == "shuffled":
+        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df: df)
+        spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_contamination_equals_brute_force(spark, joined_both_ways):
     rng = random.Random(1)
     items = [sentence(rng, n) for n in (20, 13, 4, 1, 40)] + [None, "", "..."]
     items.append(items[0])
     texts = [*ODD, *(sentence(rng, 60) for _ in range(20))]
     texts += [f"{sentence(rng, 30)}, {item}! {sentence(rng, 200)}" for item in items[:5]] + [items[4] * 3, items[0].upper()]
+    texts.append(" ".join([sentence(rng, 800), *items[:5]] * 2))
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.contamination(documents(spark, texts), benchmark).collect()}
     assert len(got) == len(texts)
