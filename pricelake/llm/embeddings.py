@@ -1,11 +1,12 @@
 """Near-duplicate vectors by randomly rotated binary codes.
 
-A vector, scaled to unit length and randomly rotated, is stored as the signs of its
-coordinates plus one correction factor: the inner product of the vector with its own code.
-Dividing another vector's product with the code by that factor estimates the cosine without
-bias, with an error bound that follows from the factor. Only pairs whose upper bound reaches
-the threshold are computed exactly. Pairs to look at share a bucket in one of several hash
-tables: the largest coordinates of further random rotations.
+Each distinct vector, scaled to unit length and randomly rotated, is coded once: the signs of
+its coordinates, the coordinates themselves in steps of four bits, and a correction factor, the
+inner product of the vector with its own signs. One vector's coarse coordinates times the
+other's signs, divided by that factor, estimate the cosine without bias, with an error bound
+that follows from the factor and the step. Vectors to compare share a bucket in one of several
+hash tables: the largest coordinates of further random rotations. Only codes go to the tables;
+whole vectors follow where a pair's upper bound reaches the threshold, to be compared exactly.
 """
 
 from __future__ import annotations
@@ -42,19 +43,54 @@ def buckets(unit: np.ndarray, tables: int) -> np.ndarray:
         top = [np.abs(x).argmax(axis=1) for x in turned]
         signs = [np.take_along_axis(x, k[:, None], 1)[:, 0] < 0 for x, k in zip(turned, top, strict=True)]
         first, second = (2 * k + s for k, s in zip(top, signs, strict=True))
-        out[:, t] = (t * 2 * dim + first) * 2 * dim + second
+        out[:, t] = first * 2 * dim + second
     return out
 
 
-def codes(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rotated vectors, their sign codes (as unit vectors) and correction factors."""
-    turned = unit @ rotation(unit.shape[1], 1)
-    signs = np.where(turned < 0, -1.0, 1.0) / np.sqrt(unit.shape[1])
-    return turned, signs, np.einsum("ij,ij->i", turned, signs)
+def code_type(dim: int, tables: int) -> np.dtype:
+    """What is stored of a vector: see the module's description; ``keys`` are its buckets."""
+    parts = [("factor", "f4"), ("step", "f4"), ("signs", "u1", -(-dim // 8)), ("coarse", "u1", -(-dim // 2))]
+    return np.dtype([*parts, ("keys", np.min_scalar_type(4 * dim * dim), tables)])
 
 
-def _unit(values: pd.Series) -> np.ndarray:
-    raw = np.stack([np.frombuffer(v, np.float64) for v in values])
+def coded(unit: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The codes of unit vectors."""
+    n, dim = unit.shape
+    turned = unit @ rotation(dim, 1)
+    out = np.zeros(n, code_type(dim, keys.shape[1]))
+    out["factor"] = np.abs(turned).sum(axis=1) / np.sqrt(dim)
+    out["step"] = np.abs(turned).max(axis=1) / 7.5
+    out["signs"] = np.packbits(turned >= 0, axis=1)
+    # Rounding up or down at random, but alike on every run, keeps the estimate free of bias.
+    levels = np.floor(turned / out["step"][:, None] + 7.5 + np.random.default_rng(2).random(dim)).clip(0, 15).astype(np.uint8)
+    levels = np.pad(levels, ((0, 0), (0, dim % 2)))
+    out["coarse"] = levels[:, ::2] << 4 | levels[:, 1::2]
+    out["keys"] = keys
+    return out
+
+
+class Estimates:
+    """What codes tell about the cosines of their vectors."""
+
+    def __init__(self, codes: np.ndarray, dim: int) -> None:
+        self.signs = np.unpackbits(codes["signs"], axis=1, count=dim).astype(np.float32) * 2 - 1
+        levels = np.stack([codes["coarse"] >> 4, codes["coarse"] & 15], axis=2).reshape(len(codes), -1)[:, :dim]
+        self.turned = (levels.astype(np.float32) - 7.5) * codes["step"][:, None] / np.float32(np.sqrt(dim))
+        self.factor, self.rounding = codes["factor"], codes["step"] / 2
+        self.spread = np.sqrt(np.maximum(1 - self.factor**2, 0) / max(dim - 1, 1))
+
+    def cosines(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.turned[i], self.signs[j]) / self.factor[j]
+
+    def upper_bounds(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """What the cosines hardly ever exceed."""
+        return self.cosines(i, j) + BOUND_SIGMAS * (self.spread[j] + self.rounding[i]) / self.factor[j]
+
+
+def _unit(vectors: pd.Series) -> np.ndarray:
+    raw = np.stack([np.asarray(v, np.float64) for v in vectors])
+    # Scaling by the largest part first keeps squares of tiny or huge values finite.
+    raw = raw / np.abs(raw).max(axis=1, keepdims=True)
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
@@ -85,30 +121,37 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            vectors = rows["v"].map(lambda v: np.asarray(v, np.float64))
-            for dim, at in vectors.groupby(vectors.map(len)).groups.items():
-                part, raw = rows.loc[at], np.stack(vectors.loc[at])
-                # Scaling by the largest part first keeps squares of tiny or huge values finite.
-                unit = raw / np.abs(raw).max(axis=1, keepdims=True)
-                keys = buckets(unit / np.linalg.norm(unit, axis=1, keepdims=True), tables)
+            for dim, at in rows.groupby(rows["v"].map(len)).groups.items():
+                unit = _unit(rows.loc[at, "v"])
+                keys = buckets(unit, tables)
+                code = np.array([c.tobytes() for c in coded(unit, keys)], object)
+                bucket = (dim * tables + np.arange(tables)) * (4 * dim * dim) + keys
                 yield pd.DataFrame(
                     {
-                        "node": np.repeat(part["node"].to_numpy(), tables),
-                        "copies": np.repeat(part["copies"].to_numpy(), tables),
-                        "vector": np.repeat(np.array([x.tobytes() for x in unit], object), tables),
-                        "bucket": keys.ravel() + dim * (1 << 40),
+                        "node": np.repeat(rows.loc[at, "node"].to_numpy(), tables),
+                        "dim": dim,
+                        "table": np.tile(np.arange(tables), len(at)),
+                        "code": np.repeat(code, tables),
+                        "bucket": bucket.ravel(),
                     }
                 )
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in whole_pieces(batches, "bucket"):
-            for _, rows in chunk.groupby(chunk["vector"].map(len), sort=False):
-                yield _links(rows.reset_index(drop=True), min_cosine, tables)
+    def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _pieces(batches):
+            wanted = np.zeros(len(rows), bool)
+            for i, j in _candidates(rows, min_cosine, tables):
+                wanted[i] = wanted[j] = True
+            yield rows[wanted]
 
-    coded = classes.select("node", "copies", "v").mapInPandas(encode, "node long, copies long, vector binary, bucket long")
-    found = materialize(
-        bucket_blocks(coded, "bucket", "node").mapInPandas(compare, "node long, links long, root long"), "vector-links"
-    )
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _pieces(batches):
+            yield _links(rows, min_cosine, tables)
+
+    in_tables = classes.select("node", "v").mapInPandas(encode, "node long, dim int, table int, code binary, bucket long")
+    dealt = bucket_blocks(in_tables, "bucket", "node")
+    chosen = dealt.mapInPandas(sift, dealt.schema).join(classes.select("node", "copies", "v"), "node")
+    chosen = chosen.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece")
+    found = materialize(chosen.mapInPandas(compare, "node long, links long, root long"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     known = (
@@ -135,28 +178,37 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables:
     )
 
 
-def _links(rows: pd.DataFrame, min_cosine: float, tables: int) -> pd.DataFrame:
-    """Links found in some pieces: how many each vector has there, and its group's root.
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whole pieces, with vectors of one length in each frame."""
+    for chunk in whole_pieces(batches, "bucket"):
+        for _, rows in chunk.groupby("dim", sort=False):
+            yield rows.reset_index(drop=True)
 
-    A pair that shares several tables counts only in the first of them.
-    """
-    unit = _unit(rows["vector"])
-    turned, signs, factor = codes(unit)
-    spread = BOUND_SIGMAS * np.sqrt(np.maximum(1 - factor**2, 0)) / factor / np.sqrt(max(unit.shape[1] - 1, 1))
-    keys, bucket = buckets(unit, tables), rows["bucket"].to_numpy() % (1 << 40)
-    copies, links, roots = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64), np.arange(len(rows))
+
+def _candidates(rows: pd.DataFrame, min_cosine: float, tables: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs whose upper bound reaches ``min_cosine``, each only in the first table that it shares."""
+    dim, table = int(rows["dim"].iloc[0]), rows["table"].to_numpy()
+    codes = np.frombuffer(b"".join(rows["code"]), code_type(dim, tables))
+    keys, known = codes["keys"], Estimates(codes, dim)
     for all_i, all_j in pairs(rows, "bucket"):
         for at in range(0, len(all_i), PAIRS_AT_ONCE):
             i, j = all_i[at : at + PAIRS_AT_ONCE], all_j[at : at + PAIRS_AT_ONCE]
-            guess = np.einsum("ij,ij->i", turned[i], signs[j]) / factor[j]
-            maybe = guess + spread[j] >= min_cosine
-            i, j = i[maybe], j[maybe]
-            near = np.einsum("ij,ij->i", unit[i], unit[j]) >= min_cosine
-            i, j = i[near], j[near]
-            roots = join_roots(roots, i, j)
-            first = keys[i, (keys[i] == keys[j]).argmax(axis=1)] == bucket[i]
-            np.add.at(links, i[first], copies[j[first]])
-            np.add.at(links, j[first], copies[i[first]])
+            first = (keys[i] == keys[j]).argmax(axis=1) == table[i]
+            i, j = i[first], j[first]
+            maybe = known.upper_bounds(i, j) >= min_cosine
+            yield i[maybe], j[maybe]
+
+
+def _links(rows: pd.DataFrame, min_cosine: float, tables: int) -> pd.DataFrame:
+    """Links found in some pieces: how many each vector has there, and its group's root."""
+    unit, copies = _unit(rows["v"]), rows["copies"].to_numpy()
+    links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for i, j in _candidates(rows, min_cosine, tables):
+        near = np.einsum("ij,ij->i", unit[i], unit[j]) >= min_cosine
+        i, j = i[near], j[near]
+        roots = join_roots(roots, i, j)
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
     node = rows["node"].to_numpy()
     out = pd.DataFrame({"node": node, "links": links, "root": node[roots]})
     return out[(links > 0) | (roots != np.arange(len(rows)))]

@@ -53,12 +53,26 @@ def test_vector_groups_equal_brute_force(spark):
     for _ in range(20):
         group = np.array([group[row].min() for row in link])
     found = sum(got[k].n_links for k in range(len(x)))
+    assert embeddings.near_duplicates(spark.createDataFrame(rows[:0], "vec_id long, embedding array<double>")).collect() == []
     assert found >= 0.99 * (link.sum() - len(x)) and all(got[k].n_links <= link[k].sum() - 1 for k in range(len(x)))
     assert [got[k].component_id for k in range(len(x))] == group.tolist()
     n = len(x)
     assert [got[n + k].n_links for k in range(8)] == [0] * 6 + [1, 1] and got[n + 7].component_id == n + 6 and not got[n + 7].kept
 
 
+def test_codes_estimate_cosines_without_bias_and_within_bounds():
+    rng = np.random.default_rng(7)
+    for dim in (33, 64):
+        x = rng.standard_normal((2000, dim))
+        x[1000:] = x[:1000] + rng.standard_normal((1000, dim)) * rng.uniform(0.1, 2, (1000, 1))
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        known = embeddings.Estimates(embeddings.coded(unit, embeddings.buckets(unit, 3)), dim)
+        i, j = np.arange(1000), np.arange(1000, 2000)
+        cosine = np.einsum("ij,ij->i", unit[i], unit[j])
+        assert abs(np.mean(known.cosines(i, j) - cosine)) < 0.01
+        assert np.mean(known.upper_bounds(i, j) >= cosine) > 0.999
+
+
 def test_pipeline_keeps_columns_and_drops_repeats(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
