@@ -87,6 +87,15 @@ def test_license_phrases_equal_brute_force_and_notices_survive_edits(spark):
     assert licenses.license_mentions(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_parts_of_long_notices_are_found(spark):
+    whole = dict(licenses.WHOLE_NOTICES)
+    cut = {label: " ".join(text.split()[len(text.split()) // 2 :]) for label, text in whole.items() if label != "mpl"}
+    reworded = whole["bsd"].replace("the copyright\n        holder nor", "Example Works of Nowhere and its many friends nor")
+    texts = [*cut.values(), "Some words before. " + reworded, "provided as is, without warranty of any kind", "word " * 20_000 + cut["mit"], cut["mit"]]
+    got = {r.doc_id: list(r["labels"]) for r in licenses.license_mentions(documents(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == [*([label] for label in cut), ["bsd"], [], ["mit"], ["mit"]]
+
+
 def slow_fingerprint(text):
     w = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     h = [xxhash.xxh64_intdigest(b" ".join(w[i : i + 3]), 42) for i in range(max(1, len(w) - 2))] if w else []
