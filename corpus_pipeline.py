@@ -3,11 +3,14 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of
 tables, and returns the documents it keeps with their columns unchanged; the last one adds
 their token ids. ``run`` writes each stage's result to the checkpoint folder and reads it back.
+
+The stages tell documents apart by id and text, so a missing id, or one that different texts
+share, costs no document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe, decontamination, language, quality, simhash
@@ -21,15 +24,27 @@ MIN_QUALITY = 0.1
 MIN_LANGUAGE_FIT = 0.1
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``chosen``; rows without an id cannot be named and go."""
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _row_key() -> Column:
+    """Id and text of a document in one string, in the order of the ids; missing ids come last."""
+    place = F.lpad((F.col("doc_id").cast("decimal(20)") + F.lit(str(1 << 63)).cast("decimal(20)")).cast("string"), 20, "0")
+    return F.concat(F.coalesce(place, F.lit("none")), F.lit(":"), F.hex(F.xxhash64("text")))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Keys in place of ids, with the texts, as the operators take them."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def _keep(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose key is (``left_anti``: is not) among ``chosen``."""
+    keys = chosen.select(F.col("doc_id").alias("chosen_key"))
+    return docs.join(keys, _row_key() == keys["chosen_key"], how)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. Without labels all stay."""
     model = quality.fit(docs, read_table(spark, tables_dir, "labels"))
-    return _keep(docs, quality.quality_scores(docs, model).where(F.col("score") >= MIN_QUALITY))
+    return _keep(docs, quality.quality_scores(_keyed(docs), model).where(F.col("score") >= MIN_QUALITY))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,20 +52,22 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     profiles = language.language_profiles(docs)
     if not profiles:
         return docs
-    found = language.identify(docs, profiles)
+    found = language.identify(_keyed(docs), profiles)
     return _keep(docs, found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("fit") >= MIN_LANGUAGE_FIT)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, once."""
-    found = simhash.near_duplicates(docs)
-    return _keep(docs, found.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    found = simhash.near_duplicates(_keyed(docs))
+    kept = _keep(docs, found.where("doc_id = component_id"))
+    key = "_".join(["row_key", *docs.columns])  # longer than any column's name, so none is replaced
+    return kept.withColumn(key, _row_key()).dropDuplicates([key]).drop(key)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not repeat benchmark passages."""
-    found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.contamination(_keyed(docs), read_table(spark, tables_dir, "benchmark"))
+    return _keep(docs, found.where("contaminated"), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
