@@ -87,3 +87,20 @@ def test_pipeline_keeps_columns_and_drops_repeats(spark, tables_root):
 def test_pipeline_keeps_documents_of_a_corpus_without_languages(spark, tmp_path):
     rows = spark.createDataFrame([(1, "plain words", None), (2, None, None)], "doc_id long, text string, lang string")
     assert corpus_pipeline.known_language(spark, rows, str(tmp_path)).count() == 2
+
+
+def test_pipeline_tells_documents_apart_without_ids(spark, tmp_path):
+    """Missing, repeated and negative ids: one of each group of copies stays, that with the smallest id."""
+    copied = "these words stand here several times over and are the same every time"
+    rows = [(None, "one text without an id"), (None, "quite another text that has none"), (7, "first of two under seven"), (7, "the second has nothing in common"),
+            (9, copied), (-3, copied), (None, copied), (-3, copied)]
+    docs = spark.createDataFrame([(k, t, None, "x") for k, t in rows], "doc_id long, text string, lang string, chosen_key string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, rows[1][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = sorted(map(str, rows))
+    assert sorted(str((r.doc_id, r.text)) for r in corpus_pipeline.good_quality(spark, docs, str(tmp_path)).collect()) == expected
+    single = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path))
+    assert single.columns == docs.columns
+    assert sorted(str((r.doc_id, r.text)) for r in single.collect()) == sorted(map(str, [*rows[:4], rows[5]]))
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(str((r.doc_id, r.text)) for r in clean.collect()) == sorted(map(str, [rows[0], *rows[2:]]))
