@@ -23,6 +23,7 @@ from pricelake.schemas import BRONZE, MONEY, PERCENT
 from pricelake.streaming.listings import bronze_stream, start
 
 LOOKBACK_HOURS = 720
+SPANS = 32  # divides the microseconds of every whole number of hours
 
 OBSERVATIONS = T.StructType(
     [
@@ -66,14 +67,25 @@ def price_observations(bronze: DataFrame) -> DataFrame:
 def price_drops(observations: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Observations priced below all of the product's observations in the ``hours`` before.
 
-    Each observation is dealt to its own span of ``hours`` and to the next one, where it only
-    serves as the past, so a product polled without pause is spread over many tasks.
+    Time is cut into spans, ``SPANS`` to the ``hours``. What an observation looks back on is then the
+    end of one span, the whole spans after it and the start of its own. Both ends are running minima
+    and a whole span is one row, so the work grows with the number of observations, and a product
+    polled without pause is spread over as many tasks as it has spans.
     """
     size = hours * 3600 * 1_000_000
+    length = size // SPANS
     at = F.unix_micros("fetched_at")
-    dealt = observations.withColumn("at", at).withColumn("late", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("span", F.floor(F.col("at") / size) + F.col("late"))
-    before = Window.partitionBy("product_id", "span").orderBy("at").rangeBetween(-size, -1)
-    low = dealt.withColumn("previous_low", F.min("price").over(before)).where("late = 0 and price < previous_low")
+    timed = observations.withColumn("at", at).withColumn("span", at - F.pmod(at, F.lit(length)))
+    # Each observation also serves as the past of the span that begins to forget it.
+    dealt = timed.withColumn("late", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns({c: F.col(c) + F.col("late") * F.lit(size) for c in ("at", "span")})
+    whole = Window.partitionBy("product_id").orderBy("span").rangeBetween(length - size, -length)
+    between = timed.groupBy("product_id", "span").agg(F.min("price").alias("price")).withColumn("price", F.min("price").over(whole))
+    # Placed at the end of the span, the low of the whole spans is in the past of all its observations.
+    dealt = dealt.unionByName(between.withColumns({"at": F.col("span") + length, "late": F.lit(1)}), allowMissingColumns=True)
+    span = Window.partitionBy("product_id", "span")
+    remembered = F.min(F.when(F.col("late") == 1, F.col("price"))).over(span.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = F.min(F.when(F.col("late") == 0, F.col("price"))).over(span.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    low = dealt.withColumn("previous_low", F.least(remembered, earlier)).where("late = 0 and price < previous_low")
     return low.select(
         "snapshot_date", "product_id", F.col("fetched_at").alias("alerted_at"), "item_id", "price", "previous_low",
         (-pct("price", "previous_low")).cast(PERCENT).alias("drop_pct"),

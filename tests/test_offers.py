@@ -2,7 +2,8 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+import time
+from collections import defaultdict, deque
 from decimal import Decimal
 
 import pytest
@@ -115,6 +116,54 @@ def test_alerts_look_back_thirty_days_to_the_second(spark):
     ]
 
 
+def drops_by_hand(observations, hours):
+    """Product, instant and low before of every fall: the past is kept as a queue of rising prices."""
+    pasts, found = defaultdict(deque), []
+    for r in sorted(observations, key=lambda r: r.fetched_at):
+        past = pasts[r.product_id]
+        while past and past[0][0] < r.fetched_at - dt.timedelta(hours=hours):
+            past.popleft()
+        if past and r.price < past[0][1]:
+            found.append((r.product_id, r.fetched_at, past[0][1]))
+        while past and past[-1][1] >= r.price:
+            past.pop()
+        past.append((r.fetched_at, r.price))
+    return sorted(found)
+
+
+def told(drops):
+    return sorted((r.product_id, r.alerted_at, r.previous_low) for r in drops.collect())
+
+
+@pytest.mark.parametrize("hours", [1, 7, 720])
+def test_alerts_equal_a_walk_through_time(spark, hours):
+    """Made up for the test: times on a grid, so that many lie exactly the lookback apart."""
+    rng, step = random.Random(hours), dt.timedelta(hours=hours) / 64
+    rows = [
+        (ts(1).date(), f"MLA{p}", ts(1) + k * step, "MLA9", Decimal(rng.randint(1, 60)))
+        for p, often in enumerate([0.9, 0.3, 0.03] * 4) for k in range(400) if rng.random() < often
+    ]
+    seen = spark.createDataFrame(rows, alerts.OBSERVATIONS)
+    want = drops_by_hand(seen.collect(), hours)
+    assert len(want) > 20
+    assert told(alerts.price_drops(seen, hours)) == want
+
+
+def test_alerts_of_a_product_polled_without_pause(spark):
+    """Made up for the test: 80,000 answers of one product in 30 days. Comparing each with all
+    before it takes minutes, running minima take seconds."""
+    seen = spark.range(80_000).select(
+        F.lit(ts(1).date()).alias("snapshot_date"), F.lit("MLA1").alias("product_id"),
+        F.timestamp_seconds(F.lit(int(ts(1).timestamp())) + F.col("id") * 32).alias("fetched_at"), F.lit("MLA9").alias("item_id"),
+        (F.lit(900_000) - F.col("id") + F.pmod(F.col("id") * 7919, F.lit(1009))).cast("decimal(14,2)").alias("price"),
+    )
+    want = drops_by_hand(seen.collect(), alerts.LOOKBACK_HOURS)
+    start = time.monotonic()
+    found = told(alerts.price_drops(seen))
+    assert time.monotonic() - start < 45
+    assert found == want and len(want) > 1000
+
+
 @pytest.mark.parametrize("seed", [3, 4, 6])
 def test_lookback_losses_equal_a_replay_of_every_load(spark, seed):
     log = random_bronze(spark, seed, products=3).cache()
